@@ -1,0 +1,110 @@
+"""Continuous bronze ingestion driven by a stream of landed-file notifications.
+
+Each landing writes one notification record (``source_file``, ``header``,
+``landed_at``, ``content_md5``, the manifest's columns) into a notification
+folder. A file stream over that folder yields the files in landing order;
+every micro-batch loads its files whole into a bronze partition named after
+the batch id. The stream's checkpoint records which notifications were
+processed, so a restart resumes after the last committed batch; a batch that
+is replayed after a failure overwrites only its own partition, so no file is
+ever loaded twice and rows already loaded are never rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
+
+from tripmart import rules
+from tripmart.plans.bronze import build_bronze, check_landed_files
+from tripmart.sources.landing import scan_landed_csv
+
+NOTIFICATION_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType(), False),
+        StructField("header", ArrayType(StringType()), False),
+        StructField("landed_at", TimestampType(), False),
+        StructField("content_md5", StringType(), True),
+    ]
+)
+
+BATCH_COLUMN = "ingest_batch"
+
+# A batch's files as raw rows: the trip columns as text plus source_file.
+FileReader = Callable[[DataFrame], DataFrame]
+
+
+def csv_file_reader(spark: SparkSession) -> FileReader:
+    """Reads the batch's files from storage with their headers (the production reader)."""
+    return lambda notifications: scan_landed_csv(spark, notifications)
+
+
+def stored_rows_reader(raw: DataFrame) -> FileReader:
+    """Takes the batch's files from a table that already holds the CSV reader's output per file.
+
+    The file list of one batch is small (bounded by the files per trigger), and
+    the ``isin`` filter on ``source_file`` reaches the Parquet scan, where
+    row groups of other files are skipped by their statistics.
+    """
+
+    def read(notifications: DataFrame) -> DataFrame:
+        paths = [r["source_file"] for r in notifications.select("source_file").collect()]
+        return raw.filter(F.col("source_file").isin(paths))
+
+    return read
+
+
+class FileBatchLoader:
+    """``foreachBatch`` handler: checks headers, then writes the batch's files into its own partition."""
+
+    def __init__(self, bronze_path: str, read_files: FileReader):
+        self.bronze_path = bronze_path.rstrip("/")
+        self.read_files = read_files
+
+    def __call__(self, notifications: DataFrame, batch_id: int) -> None:
+        check_landed_files(notifications)
+        rows = build_bronze(self.read_files(notifications))
+        rows.write.mode("overwrite").parquet(f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}")
+
+
+def start_file_ingest(
+    spark: SparkSession,
+    notifications_dir: str,
+    bronze_path: str,
+    checkpoint: str,
+    read_files: FileReader,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Starts the ingestion stream; with ``available_now`` it stops once every landed file is loaded.
+
+    Files are taken in landing order, ``files_per_batch`` at a time. A file
+    whose notification arrives after later-landed files were processed is
+    still loaded: notifications never age out.
+    """
+    stream = (
+        spark.readStream.schema(NOTIFICATION_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
+        .json(notifications_dir)
+    )
+    writer = stream.writeStream.foreachBatch(FileBatchLoader(bronze_path, read_files)).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def bronze_schema() -> StructType:
+    """Schema of the ingested bronze rows, with the batch partition column."""
+    fields = [StructField(c, StringType(), True) for c in rules.BRONZE_COLUMNS]
+    return StructType([*fields, StructField(BATCH_COLUMN, StringType(), True)])
+
+
+def read_ingested(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze rows loaded so far, without the batch column."""
+    return spark.read.schema(bronze_schema()).parquet(bronze_path).select(*rules.BRONZE_COLUMNS)

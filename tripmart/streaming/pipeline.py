@@ -1,0 +1,65 @@
+"""The live pipeline's storage layout and a runner for its three chained streams."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tripmart.streaming.ingest import FileReader, start_file_ingest
+from tripmart.streaming.silver import start_hourly_stream, start_silver_stream
+
+
+@dataclass(frozen=True)
+class LivePaths:
+    """Folders of one live pipeline under a shared root."""
+
+    root: str
+
+    def _p(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    @property
+    def notifications(self) -> str:
+        return self._p("landed_notifications")
+
+    @property
+    def bronze(self) -> str:
+        return self._p("bronze_trips")
+
+    @property
+    def silver(self) -> str:
+        return self._p("silver_trips")
+
+    @property
+    def hourly(self) -> str:
+        return self._p("hourly_distribution")
+
+    def checkpoint(self, stream: str) -> str:
+        return self._p(f"_checkpoints/{stream}")
+
+
+STAGES = ("ingest", "silver", "hourly")
+
+
+def run_live_pipeline(
+    spark: SparkSession,
+    paths: LivePaths,
+    read_files: FileReader,
+    stages=STAGES,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> None:
+    """Runs the chosen streams in order; with ``available_now`` each drains what is there, then stops.
+
+    Every stream keeps its own checkpoint, so running this again after a stop
+    resumes each stage where it left off.
+    """
+    if "ingest" in stages:
+        start_file_ingest(
+            spark, paths.notifications, paths.bronze, paths.checkpoint("ingest"), read_files, files_per_batch, available_now
+        ).awaitTermination()
+    if "silver" in stages:
+        start_silver_stream(spark, paths.bronze, paths.silver, paths.checkpoint("silver"), available_now).awaitTermination()
+    if "hourly" in stages:
+        start_hourly_stream(spark, paths.silver, paths.hourly, paths.checkpoint("hourly"), available_now).awaitTermination()

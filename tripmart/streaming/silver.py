@@ -1,0 +1,91 @@
+"""Continuous silver cleaning and the live hourly report.
+
+The silver stream reads the bronze rows as they are ingested and applies the
+same typing, filters, deduplication and enrichment as the weekly build. Its
+deduplication is Structured Streaming's ``dropDuplicates`` over every
+column: the state remembers each distinct row seen, however long ago, so a
+repeat is dropped even when it arrives in a later batch, and rows are never
+dropped for lateness (there is no watermark). State is hash-partitioned by
+row across the shuffle partitions; for large state use the RocksDB state
+store provider. The output is a file sink, whose commit log makes appends
+exactly-once across restarts.
+
+The hourly stream aggregates the silver stream's output per pickup hour in
+complete mode and replaces the report table after every batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tripmart import rules
+from tripmart.operators.metrics import partial_sums
+from tripmart.plans.reports import HOUR_MEANS
+from tripmart.plans.silver import build_silver
+from tripmart.streaming.ingest import bronze_schema
+
+
+def silver_schema(spark: SparkSession) -> StructType:
+    """Schema of silver rows, derived from the batch build over an empty bronze frame."""
+    empty = spark.createDataFrame([], StructType([StructField(c, StringType(), True) for c in rules.BRONZE_COLUMNS]))
+    return build_silver(empty).schema
+
+
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
+def start_silver_stream(
+    spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Cleans bronze rows as they arrive and appends the new silver rows to ``silver_path``."""
+    bronze = spark.readStream.schema(bronze_schema()).parquet(bronze_path).select(*rules.BRONZE_COLUMNS)
+    writer = (
+        build_silver(bronze)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", silver_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now).start()
+
+
+def read_silver_stream_output(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Silver rows committed by the stream so far."""
+    return spark.read.schema(silver_schema(spark)).parquet(silver_path)
+
+
+class ReportReplacer:
+    """``foreachBatch`` handler: turns the running per-hour sums into the report and replaces it."""
+
+    def __init__(self, report_path: str):
+        self.report_path = report_path
+
+    def __call__(self, sums: DataFrame, batch_id: int) -> None:
+        report = sums.select(
+            F.col("hour"),
+            F.col("n").cast("long").alias("trip_count"),
+            *[F.try_divide(F.col(f"_sum_{m}"), F.col(f"_cnt_{m}")).alias(out) for out, m in HOUR_MEANS.items()],
+        )
+        report.write.mode("overwrite").parquet(self.report_path)
+
+
+def start_hourly_stream(
+    spark: SparkSession, silver_path: str, report_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keeps trips per pickup hour (count, mean revenue, mean duration) current as silver rows arrive."""
+    silver = spark.readStream.schema(silver_schema(spark)).parquet(silver_path)
+    sums = partial_sums(silver, [F.col("pickup_hour").alias("hour")], sorted(set(HOUR_MEANS.values())))
+    writer = (
+        sums.writeStream.outputMode("complete")
+        .foreachBatch(ReportReplacer(report_path))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now).start()
+
+
+def read_hourly_report(spark: SparkSession, report_path: str) -> DataFrame:
+    return spark.read.parquet(report_path).orderBy("hour")
