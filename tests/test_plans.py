@@ -48,7 +48,7 @@ def test_outlier_audit_scans_the_fact_once(stored):
 
 def test_distance_report_pushes_range_and_prunes_columns(spark, stored):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = executed_plan(reports.distance_vs_value(refresh.stored_star(stored)))
+    plan = executed_plan(reports.distance_vs_value(stored.read("f_trips")))
     assert "GreaterThanOrEqual(trip_distance,1.0)" in plan
     assert "LessThanOrEqual(trip_distance,50.0)" in plan
     assert "ReadSchema: struct<trip_distance:double,total_amount:double>" in plan

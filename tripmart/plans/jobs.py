@@ -15,14 +15,15 @@ from tripmart import rules
 from tripmart.plans import bronze as bronze_plan
 from tripmart.plans import gold, quality, refresh, reports, silver as silver_plan
 from tripmart.plans.gold import Star
-from tripmart.session import use_trip_time_zone
+from tripmart.session import ensure_checkpoint_dir, use_trip_time_zone
 from tripmart.sources.lake import Lake, merge_former_columns
-from tripmart.sources.landing import Landing, read_landing_tables
+from tripmart.sources.landing import Landing, read_landing_tables, spread_rows
 
 
 def landing(spark: SparkSession, folder: str) -> Landing:
     use_trip_time_zone(spark)
-    return read_landing_tables(spark, folder)
+    land = read_landing_tables(spark, folder)
+    return Landing(spread_rows(land.raw), land.manifest, land.previous_bronze)
 
 
 def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +35,21 @@ def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     return silver_plan.build_silver(bronze_rows(spark, folder))
 
 
+def stored_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows written once to the session's checkpoint folder.
+
+    Jobs that read silver in several branches (the fact, each dimension, a
+    total) would otherwise parse and deduplicate the raw rows once per branch;
+    the checkpoint also cuts the lineage, so a lost executor costs a re-read,
+    not a recomputation from the landing files.
+    """
+    ensure_checkpoint_dir(spark)
+    return silver_rows(spark, folder).checkpoint(eager=True)
+
+
 def star_tables(spark: SparkSession, folder: str) -> Star:
-    return gold.build_star(silver_rows(spark, folder))
+    """The star schema over silver rows materialised once."""
+    return gold.build_star(stored_silver_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- bronze
@@ -111,7 +125,7 @@ def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.trip_status_counts(silver_rows(spark, folder))
+    return reports.trip_status_counts(stored_silver_rows(spark, folder))
 
 
 def approx_distinct_pickup_seconds(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +177,7 @@ def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_gold_types(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.conform_gold_types(star_tables(spark, folder).f_trips)
+    return gold.conform_gold_types(gold.build_fact(silver_rows(spark, folder)))
 
 
 def gold_star_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,12 +193,12 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_silver_gold(spark: SparkSession, folder: str) -> DataFrame:
-    silver = silver_rows(spark, folder)
+    silver = stored_silver_rows(spark, folder)
     return quality.reconcile_silver_gold(silver, gold.build_star(silver))
 
 
 def audit_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.audit_outliers(star_tables(spark, folder).f_trips)
+    return quality.audit_outliers(gold.build_fact(silver_rows(spark, folder)))
 
 
 def audit_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,5 +241,5 @@ def weekday_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distance_vs_value(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distance_vs_value(star_tables(spark, folder))
+    return reports.distance_vs_value(gold.build_fact(silver_rows(spark, folder)))
 

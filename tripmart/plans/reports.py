@@ -90,7 +90,7 @@ def payment_distribution_grouped(star: Star) -> DataFrame:
 
 
 def distance_vs_value(
-    star: Star,
+    fact: DataFrame,
     low: float = rules.DISTANCE_RANGE[0],
     high: float = rules.DISTANCE_RANGE[1],
     decimals: int = rules.DISTANCE_BIN_DECIMALS,
@@ -101,8 +101,8 @@ def distance_vs_value(
     The range filter uses the unrounded distance and is pushed to the scan; bins
     round half up on the decimal value. The per-row price skips zero distances.
     """
-    fact = star.f_trips.filter(F.col("trip_distance").between(low, high))
-    binned = fact.groupBy(F.round(F.col("trip_distance"), decimals).alias("distance_km")).agg(
+    in_range = fact.filter(F.col("trip_distance").between(low, high))
+    binned = in_range.groupBy(F.round(F.col("trip_distance"), decimals).alias("distance_km")).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.avg("total_amount").alias("avg_amount"),
         F.avg(F.try_divide(F.col("total_amount"), F.col("trip_distance"))).alias("avg_price_per_km"),

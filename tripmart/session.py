@@ -14,6 +14,22 @@ def use_trip_time_zone(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", TRIP_TIME_ZONE)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is set, one under the table root is set.
+
+    The table root (``tripmart.lake.root``, else the warehouse directory) is
+    shared storage on a cluster, so checkpoints written there survive the loss
+    of any executor.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current is None:
+        root = spark.conf.get("tripmart.lake.root", None) or spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{root.rstrip('/')}/_checkpoints")
+        current = sc.getCheckpointDir()
+    return current
+
+
 def local_session(
     app: str = "tripmart",
     cores: int | str = "*",

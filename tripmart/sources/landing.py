@@ -44,6 +44,23 @@ def read_landing_tables(spark: SparkSession, folder: str) -> Landing:
     return Landing(raw, manifest, previous)
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spreads an under-split input over the session's cores before CPU-heavy parsing.
+
+    A landed file that cannot be split (a gzip CSV, a single Parquet row group)
+    is read by one task, which would then type, filter and pre-aggregate every
+    row alone. When the scan yields fewer splits than the session's default
+    parallelism, rows are hash-partitioned by their position in the input:
+    stable on task retry for a file scan, even however many rows are identical,
+    and with no sort. Inputs already split wider than that are returned as is,
+    so large inputs never pay for an extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.monotonically_increasing_id())
+
+
 def _normalise(name: str) -> str:
     return name.strip().lower()
 
