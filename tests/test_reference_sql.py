@@ -8,7 +8,7 @@ from tripmart.plans.reference_sql import reference_jobs, reference_sql
 
 from .helpers import assert_same_rows
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
 def duck(folder):

@@ -4,6 +4,6 @@
       + CAST(mta_tax AS DECIMAL(38,2)) + CAST(tip_amount AS DECIMAL(38,2)) + CAST(tolls_amount AS DECIMAL(38,2))
       + CAST(improvement_surcharge AS DECIMAL(38,2)))) AS gap
   FROM silver)
-SELECT source_file, CAST(count(*) AS BIGINT) AS trips, CAST(count_if(gap >= 0.01) AS BIGINT) AS inconsistent,
+SELECT source_file, CAST(count(*) AS BIGINT) AS trips, CAST(count_if(COALESCE(gap >= 0.01, false)) AS BIGINT) AS inconsistent,
   COALESCE(CAST(max(gap) AS DOUBLE), 0.0) AS max_gap
 FROM gaps GROUP BY source_file
