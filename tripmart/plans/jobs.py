@@ -240,6 +240,14 @@ def weekday_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekday_distribution(star_tables(spark, folder))
 
 
+def daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_trips(star_tables(spark, folder))
+
+
+def vendor_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.vendor_payment_mix(star_tables(spark, folder))
+
+
 def distance_vs_value(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distance_vs_value(gold.build_fact(silver_rows(spark, folder)))
 

@@ -48,6 +48,44 @@ def weekday_distribution(star: Star) -> DataFrame:
     )
 
 
+def daily_trips(star: Star) -> DataFrame:
+    """Trips per pickup calendar date with mean distance and revenue, in date order.
+
+    The day-level series behind the monthly views; like them it joins the
+    per-second partial sums of the fact to the time dimension.
+    """
+    means = {"avg_distance": "trip_distance", "avg_revenue": "total_amount"}
+    out = _through_time(star, ["year", "month", "day"], "trips", means)
+    return out.select(
+        F.make_date("year", "month", "day").alias("pickup_date"), "trips", *means
+    ).orderBy("pickup_date")
+
+
+def vendor_payment_mix(star: Star) -> DataFrame:
+    """Trips per vendor name and payment name, with the pair's exact share of the vendor's trips.
+
+    The fact is counted per (vendor code, payment code) pair first, so both
+    dimension joins see one row per pair; NULL vendors drop out as in the
+    vendor report.
+    """
+    per_pair = star.f_trips.groupBy("vendor_id", "payment_type_id").agg(F.count(F.lit(1)).alias("n"))
+    named = per_pair.join(star.d_vendor, on="vendor_id", how="inner").join(
+        star.d_payment_type, on="payment_type_id", how="inner"
+    )
+    per_name = named.groupBy("vendor_name", "payment_type_name").agg(F.sum("n").cast("long").alias("trips"))
+    per_vendor = per_name.groupBy("vendor_name").agg(F.sum("trips").alias("vendor_trips"))
+    return (
+        per_name.join(per_vendor, on="vendor_name", how="inner")
+        .select(
+            "vendor_name",
+            "payment_type_name",
+            "trips",
+            exact_percentage(F.col("trips"), F.col("vendor_trips")).alias("share_of_vendor_pct"),
+        )
+        .orderBy("vendor_name", F.col("trips").desc(), "payment_type_name")
+    )
+
+
 def _by_vendor(star: Star, count_name: str) -> DataFrame:
     per_vendor = partial_sums(star.f_trips, ["vendor_id"], sorted(set(TRIP_MEANS.values())))
     joined = per_vendor.join(star.d_vendor, on="vendor_id", how="inner")
