@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,21 +45,35 @@ def read_landing_tables(spark: SparkSession, folder: str) -> Landing:
     return Landing(raw, manifest, previous)
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
+def _row_position(df: DataFrame) -> list:
+    """Columns naming each row's place in its file: path and row index for Parquet, else a position id."""
+    position = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        df.select(*position).schema
+        return position
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+
+
+def spread_rows(df: DataFrame, metric: str = "landed_rows") -> DataFrame:
     """Spreads an under-split input over the session's cores before CPU-heavy parsing.
 
     A landed file that cannot be split (a gzip CSV, a single Parquet row group)
     is read by one task, which would then type, filter and pre-aggregate every
     row alone. When the scan yields fewer splits than the session's default
-    parallelism, rows are hash-partitioned by their position in the input:
-    stable on task retry for a file scan, even however many rows are identical,
-    and with no sort. Inputs already split wider than that are returned as is,
-    so large inputs never pay for an extra shuffle.
+    parallelism, rows are hash-partitioned by their place in the input file:
+    deterministic on task retry, even however many rows are identical, and with
+    no sort. The spread rows are then counted as the observed metric ``metric``
+    (delivered to query listeners); besides recording how many rows were read,
+    the observation keeps the optimizer from moving the quality filters, with
+    their parsing, below the redistribution and back into the single task.
+    Inputs already split wider than that are returned as is, so large inputs
+    never pay for an extra shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, F.monotonically_increasing_id())
+    return df.repartition(target, *_row_position(df)).observe(metric, F.count(F.lit(1)).alias("rows"))
 
 
 def _normalise(name: str) -> str:
