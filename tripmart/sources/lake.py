@@ -8,6 +8,7 @@ cluster it must be shared storage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,16 +36,17 @@ class Lake:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def exists(self, table: str) -> bool:
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS"))
-
     def schema(self, table: str) -> StructType | None:
         """Stored schema of a table, or None when it was never written."""
-        if not self.exists(table):
-            return None
-        return self.spark.read.parquet(self.path(table)).schema
+        try:
+            return self.spark.read.parquet(self.path(table)).schema
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def exists(self, table: str) -> bool:
+        return self.schema(table) is not None
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))

@@ -38,8 +38,9 @@ def read_landing_tables(spark: SparkSession, folder: str) -> Landing:
     manifest = spark.read.parquet(f"{folder}/landed_files.parquet")
     try:
         previous = spark.read.parquet(f"{folder}/previous_bronze.parquet")
-    except Exception as err:  # a first run has no former bronze table
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        # A first run has no former bronze table.
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         previous = None
     return Landing(raw, manifest, previous)
