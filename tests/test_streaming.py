@@ -13,7 +13,7 @@ from tripmart.plans.silver import build_silver
 from tripmart.sources.landing import scan_landed_csv
 from tripmart.streaming.ingest import csv_file_reader, read_ingested
 from tripmart.streaming.pipeline import LivePaths, run_live_pipeline
-from tripmart.streaming.silver import read_hourly_report, read_silver_stream_output
+from tripmart.streaming.silver import read_hourly_report, read_silver_stream_output, start_silver_stream
 
 from .helpers import BASE, assert_same_rows
 
@@ -122,3 +122,34 @@ def test_failed_batch_is_replayed_without_duplicates(spark, scratch, landing_fol
     run_live_pipeline(spark, paths, reader, stages=("ingest",))
     bronze, _, _ = batch_results(spark, landing_folder)
     assert_same_rows(read_ingested(spark, paths.bronze).collect(), bronze.collect())
+
+
+def test_file_notified_twice_is_loaded_once(spark, scratch, landing_folder):
+    paths = LivePaths(os.path.join(scratch, "live"))
+    landed = files(landing_folder)
+    name, header, lines = landed[0]
+    land(paths, landing_folder, name, header, lines, "2024-03-01T10:00:00", 0)
+    run_live_pipeline(spark, paths, csv_file_reader(spark), stages=("ingest",))
+    # The same file is announced again, then a new one lands.
+    land(paths, landing_folder, name, header, lines, "2024-03-02T10:00:00", 1)
+    name2, header2, lines2 = landed[1]
+    land(paths, landing_folder, name2, header2, lines2, "2024-03-03T10:00:00", 2)
+    run_live_pipeline(spark, paths, csv_file_reader(spark), stages=("ingest",))
+    counts = {os.path.basename(r["source_file"]): r["count"] for r in read_ingested(spark, paths.bronze).groupBy("source_file").count().collect()}
+    assert counts == {"yellow_tripdata_2024-01.csv": 4, "yellow_tripdata_2024-02.csv": 2}
+
+
+def test_silver_state_forgets_finished_files(spark, scratch, landing_folder):
+    paths = LivePaths(os.path.join(scratch, "live"))
+    reader = csv_file_reader(spark)
+    states = []
+    for i, (name, header, lines) in enumerate(files(landing_folder)):
+        land(paths, landing_folder, name, header, lines, f"2024-03-0{i + 1}T10:00:00", i)
+        run_live_pipeline(spark, paths, reader, stages=("ingest",))
+        query = start_silver_stream(spark, paths.bronze, paths.silver, paths.checkpoint("silver"))
+        query.awaitTermination()
+        states.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    total = read_silver_stream_output(spark, paths.silver).count()
+    assert total == 5
+    # Once later batches arrive, the rows of finished files leave the state.
+    assert states[-1] < total

@@ -4,16 +4,19 @@ Each landing writes one notification record (``source_file``, ``header``,
 ``landed_at``, ``content_md5``, the manifest's columns) into a notification
 folder. A file stream over that folder yields the files in landing order;
 every micro-batch loads its files whole into a bronze partition named after
-the batch id. The stream's checkpoint records which notifications were
-processed, so a restart resumes after the last committed batch; a batch that
-is replayed after a failure overwrites only its own partition, so no file is
-ever loaded twice and rows already loaded are never rewritten.
+the batch id and records their paths in a small log of loaded files. The
+stream's checkpoint records which notifications were processed, so a restart
+resumes after the last committed batch; a batch that is replayed after a
+failure overwrites only its own partition and log entry, and a path already in
+the log is skipped, so no file is ever loaded twice and rows already loaded
+are never rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,17 +61,51 @@ def stored_rows_reader(raw: DataFrame) -> FileReader:
     return read
 
 
+LOADED_LOG_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType(), False),
+        StructField("landed_at", TimestampType(), True),
+        StructField(BATCH_COLUMN, StringType(), True),
+    ]
+)
+
+
 class FileBatchLoader:
-    """``foreachBatch`` handler: checks headers, then writes the batch's files into its own partition."""
+    """``foreachBatch`` handler: loads the batch's not-yet-loaded files into the batch's own partition.
+
+    A log of loaded file paths (one small row per file, partitioned by batch)
+    sits next to bronze. A path already loaded by another batch is skipped, so
+    a file notified twice is still loaded once, and every row of a file lands
+    in the same batch. The log entry is written after the rows, so a batch
+    replayed after a failure rewrites both.
+    """
 
-    def __init__(self, bronze_path: str, read_files: FileReader):
+    def __init__(self, bronze_path: str, read_files: FileReader, loaded_path: str | None = None):
         self.bronze_path = bronze_path.rstrip("/")
         self.read_files = read_files
+        self.loaded_path = (loaded_path or f"{self.bronze_path}_loaded_files").rstrip("/")
+
+    def _loaded_elsewhere(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        try:
+            log = spark.read.schema(LOADED_LOG_SCHEMA).parquet(self.loaded_path)
+            log.schema
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return log.filter(F.col(BATCH_COLUMN) != F.lit(str(batch_id))).select("source_file")
 
     def __call__(self, notifications: DataFrame, batch_id: int) -> None:
-        check_landed_files(notifications)
-        rows = build_bronze(self.read_files(notifications))
+        files = notifications.dropDuplicates(["source_file"])
+        loaded = self._loaded_elsewhere(notifications.sparkSession, batch_id)
+        if loaded is not None:
+            files = files.join(loaded, on="source_file", how="left_anti")
+        check_landed_files(files)
+        rows = build_bronze(self.read_files(files))
         rows.write.mode("overwrite").parquet(f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}")
+        files.select("source_file", "landed_at").write.mode("overwrite").parquet(
+            f"{self.loaded_path}/{BATCH_COLUMN}={batch_id}"
+        )
 
 
 def start_file_ingest(
@@ -79,6 +116,7 @@ def start_file_ingest(
     read_files: FileReader,
     files_per_batch: int = 1,
     available_now: bool = True,
+    loaded_path: str | None = None,
 ) -> StreamingQuery:
     """Starts the ingestion stream; with ``available_now`` it stops once every landed file is loaded.
 
@@ -92,7 +130,7 @@ def start_file_ingest(
         .option("maxFileAge", "36500d")
         .json(notifications_dir)
     )
-    writer = stream.writeStream.foreachBatch(FileBatchLoader(bronze_path, read_files)).option(
+    writer = stream.writeStream.foreachBatch(FileBatchLoader(bronze_path, read_files, loaded_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -27,6 +27,10 @@ class LivePaths:
     def bronze(self) -> str:
         return self._p("bronze_trips")
 
+    @property
+    def loaded_files(self) -> str:
+        return self._p("loaded_files")
+
     @property
     def silver(self) -> str:
         return self._p("silver_trips")
@@ -57,7 +61,14 @@ def run_live_pipeline(
     """
     if "ingest" in stages:
         start_file_ingest(
-            spark, paths.notifications, paths.bronze, paths.checkpoint("ingest"), read_files, files_per_batch, available_now
+            spark,
+            paths.notifications,
+            paths.bronze,
+            paths.checkpoint("ingest"),
+            read_files,
+            files_per_batch,
+            available_now,
+            paths.loaded_files,
         ).awaitTermination()
     if "silver" in stages:
         start_silver_stream(spark, paths.bronze, paths.silver, paths.checkpoint("silver"), available_now).awaitTermination()

@@ -2,13 +2,17 @@
 
 The silver stream reads the bronze rows as they are ingested and applies the
 same typing, filters, deduplication and enrichment as the weekly build. Its
-deduplication is Structured Streaming's ``dropDuplicates`` over every
-column: the state remembers each distinct row seen, however long ago, so a
-repeat is dropped even when it arrives in a later batch, and rows are never
-dropped for lateness (there is no watermark). State is hash-partitioned by
-row across the shuffle partitions; for large state use the RocksDB state
-store provider. The output is a file sink, whose commit log makes appends
-exactly-once across restarts.
+deduplication is Structured Streaming's ``dropDuplicates`` over every column
+plus the ingest batch, used as event time. Equality includes ``source_file``,
+and ingestion loads each file path once, whole, in one batch, so every copy of
+a row carries the same ingest batch: the state needs to remember a row only
+until later batches have been seen. A watermark one batch behind the newest
+lets the state of finished files go, so state stays proportional to the files
+in flight rather than to all of history. Pickup times play no part, so no row
+is dropped for being late; and a batch is only written after the one before it
+committed, so no row of a batch arrives after the watermark has passed it.
+The output is a file sink, whose commit log makes appends exactly-once across
+restarts.
 
 The hourly stream aggregates the silver stream's output per pickup hour in
 complete mode and replaces the report table after every batch.
@@ -25,7 +29,11 @@ from tripmart import rules
 from tripmart.operators.metrics import partial_sums
 from tripmart.plans.reports import HOUR_MEANS
 from tripmart.plans.silver import build_silver
-from tripmart.streaming.ingest import bronze_schema
+from tripmart.streaming.ingest import BATCH_COLUMN, bronze_schema
+
+# Event time of a bronze row: its ingest batch number plus one, as seconds after the epoch
+# (a stream's first watermark is the epoch itself, and rows at the watermark count as late).
+_INGESTED = "_ingested_batch"
 
 
 def silver_schema(spark: SparkSession) -> StructType:
@@ -42,9 +50,15 @@ def start_silver_stream(
     spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Cleans bronze rows as they arrive and appends the new silver rows to ``silver_path``."""
-    bronze = spark.readStream.schema(bronze_schema()).parquet(bronze_path).select(*rules.BRONZE_COLUMNS)
+    bronze = (
+        spark.readStream.schema(bronze_schema())
+        .parquet(bronze_path)
+        .select(*rules.BRONZE_COLUMNS, F.timestamp_seconds(F.col(BATCH_COLUMN).cast("long") + 1).alias(_INGESTED))
+        .withWatermark(_INGESTED, "1 second")
+    )
+    silver = build_silver(bronze)
     writer = (
-        build_silver(bronze)
+        silver.select(*[c for c in silver.columns if c != _INGESTED])
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", silver_path)
