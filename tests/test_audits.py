@@ -21,7 +21,8 @@ FACT_SCHEMA = StructType(
     ]
 )
 
-# Each dimension holds only key 1; silver has five rows, the fact four.
+# A deliberately broken star, made up for the test: each dimension holds only key 1,
+# silver has five rows, the fact four.
 BROKEN_FACT = [
     (1, "1", 1.0, 1.0, 2.0, 500.0, 360.0),
     (9, "1", 9.0, 1.0, 0.0, -1.0, 10.0),

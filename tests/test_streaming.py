@@ -39,6 +39,7 @@ def land(paths, folder, name, header, lines, landed_at, order):
 
 
 def files(folder):
+    """Three landed files made up for the test; the second has its columns reversed."""
     header = list(rules.TRIP_COLUMNS)
     reordered = header[::-1]
     return [

@@ -21,17 +21,20 @@ from tripmart.sources.landing import Landing, read_landing_tables, spread_rows
 
 
 def landing(spark: SparkSession, folder: str) -> Landing:
+    """Landing tables of a folder, with trip times read in UTC and an under-split raw table spread over the cores."""
     use_trip_time_zone(spark)
     land = read_landing_tables(spark, folder)
     return Landing(spread_rows(land.raw), land.manifest, land.previous_bronze)
 
 
 def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows of a landing folder, after checking every landed header."""
     land = landing(spark, folder)
     return bronze_plan.build_bronze(land.raw, land.manifest)
 
 
 def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows of a landing folder, computed lazily."""
     return silver_plan.build_silver(bronze_rows(spark, folder))
 
 
@@ -56,6 +59,7 @@ def star_tables(spark: SparkSession, folder: str) -> Star:
 
 
 def landed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed file's header against the trip columns: missing and extra names, order, case, loadability."""
     return bronze_plan.validate_landed_files(landing(spark, folder).manifest)
 
 
@@ -74,21 +78,25 @@ def bronze_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_schema_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Column-by-column comparison of this run's bronze schema with the former bronze table's."""
     land = landing(spark, folder)
     current = bronze_plan.build_bronze(land.raw).schema
     return bronze_plan.bronze_schema_diff(spark, land.previous_bronze.schema, current)
 
 
 def bronze_run_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per source file in the former bronze table and in this run, and the change."""
     land = landing(spark, folder)
     return bronze_plan.bronze_run_diff(land.previous_bronze, bronze_plan.build_bronze(land.raw, land.manifest))
 
 
 def numeric_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and numeric column: NULL values and text that is not a plain number (both become 0.0 in silver)."""
     return quality.numeric_parse_failures(bronze_rows(spark, folder))
 
 
 def time_format_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and time column: how many values use each accepted format, and how many are unreadable."""
     return quality.time_format_mix(bronze_rows(spark, folder))
 
 
@@ -96,6 +104,7 @@ def time_format_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows typed: plain numbers to double (else 0.0), times by the accepted formats (else NULL)."""
     return silver_plan.type_trips(bronze_rows(spark, folder))
 
 
@@ -111,48 +120,59 @@ def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows before cleaning, silver rows after, and the difference."""
     bronze = bronze_rows(spark, folder)
     return quality.cleaning_stats(bronze, silver_plan.build_silver(bronze))
 
 
 def reconcile_bronze_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze and silver totals, source files, rows lost and the exact loss percentage."""
     bronze = bronze_rows(spark, folder)
     return quality.reconcile_bronze_silver(bronze, silver_plan.build_silver(bronze))
 
 
 def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file: bronze rows split into rejections by rule, removed duplicates and silver rows."""
     return silver_plan.file_reconciliation(bronze_rows(spark, folder))
 
 
 def trip_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips per status class with their exact share."""
     return reports.trip_status_counts(stored_silver_rows(spark, folder))
 
 
 def approx_distinct_pickup_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct pickup seconds (the time dimension's size) and exact silver rows."""
     return quality.approx_distinct_pickup_seconds(silver_rows(spark, folder))
 
 
 def trip_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of duration and amount per status class."""
     return quality.trip_metric_quantiles(silver_rows(spark, folder))
 
 
 def busiest_pickup_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pickup seconds with most silver trips, exposing meter clock faults."""
     return quality.busiest_pickup_seconds(silver_rows(spark, folder))
 
 
 def off_month_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: silver trips whose pickup month differs from the month the file is named for."""
     return quality.off_month_trips(silver_rows(spark, folder))
 
 
 def cross_file_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of files: trips delivered in both."""
     return quality.cross_file_repeats(silver_rows(spark, folder))
 
 
 def coordinate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and coordinate column: NULL, zero, unreadable and valid values among silver rows."""
     return quality.coordinate_quality(silver_rows(spark, folder))
 
 
 def amount_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: silver trips whose total differs from the sum of its fare components by a cent or more."""
     return quality.amount_consistency(silver_rows(spark, folder))
 
 
@@ -160,14 +180,17 @@ def amount_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Time dimension: one row per distinct pickup second with its calendar parts."""
     return gold.build_dim_time(silver_rows(spark, folder))
 
 
 def dim_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor dimension: each vendor code seen, with its name."""
     return gold.build_dim_vendor(silver_rows(spark, folder))
 
 
 def dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment dimension: each parsed payment code seen, with its name."""
     return gold.build_dim_payment(silver_rows(spark, folder))
 
 
@@ -177,6 +200,7 @@ def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_gold_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip fact cast to its declared types."""
     return gold.conform_gold_types(gold.build_fact(silver_rows(spark, folder)))
 
 
@@ -189,23 +213,28 @@ def gold_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh: bronze, silver, then the star schema and its views; returns each table's row count."""
     return refresh.weekly_refresh(Lake(spark), landing(spark, folder))
 
 
 def reconcile_silver_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver and fact totals, dimension sizes, rows lost and a status label."""
     silver = stored_silver_rows(spark, folder)
     return quality.reconcile_silver_gold(silver, gold.build_star(silver))
 
 
 def audit_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Six counts of suspicious fact rows that remain after cleaning."""
     return quality.audit_outliers(gold.build_fact(silver_rows(spark, folder)))
 
 
 def audit_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose time, vendor or payment key has no dimension row."""
     return quality.audit_referential_integrity(star_tables(spark, folder))
 
 
 def vendor_orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows behind the vendor integrity count."""
     return quality.vendor_orphan_trips(star_tables(spark, folder))
 
 
@@ -213,41 +242,51 @@ def vendor_orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean distance, revenue and duration by pickup year, month, hour and weekend flag."""
     return reports.trips_by_time(star_tables(spark, folder))
 
 
 def trips_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean distance, revenue and duration by vendor name."""
     return reports.trips_by_vendor(star_tables(spark, folder))
 
 
 def hourly_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean revenue and mean duration per pickup hour."""
     return reports.hourly_distribution(star_tables(spark, folder))
 
 
 def payment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per payment name with their exact share and mean amount."""
     return reports.payment_distribution(star_tables(spark, folder))
 
 
 def payment_distribution_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment report with rare payment names folded into 'Others'."""
     return reports.payment_distribution_grouped(star_tables(spark, folder))
 
 
 def vendor_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and means per vendor name, for the vendor share chart."""
     return reports.vendor_market_share(star_tables(spark, folder))
 
 
 def weekday_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean revenue and mean duration per pickup weekday (Portuguese labels)."""
     return reports.weekday_distribution(star_tables(spark, folder))
 
 
 def daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean distance and mean revenue per pickup date."""
     return reports.daily_trips(star_tables(spark, folder))
 
 
 def vendor_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per vendor and payment name with the pair's share of the vendor's trips."""
     return reports.vendor_payment_mix(star_tables(spark, folder))
 
 
 def distance_vs_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean amount and mean price per distance unit for distance bins from 1 to 50."""
     return reports.distance_vs_value(gold.build_fact(silver_rows(spark, folder)))
 
