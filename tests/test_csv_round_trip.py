@@ -2,15 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart import rules
+from tripmart.plans import refresh
 from tripmart.plans.bronze import build_bronze
-from tripmart.sources.landing import read_landing_tables, scan_landed_csv
+from tripmart.sources.lake import Lake
+from tripmart.sources.landing import landing_from_csv, read_landing_tables, scan_landed_csv
 
 
-def test_csv_files_read_back_as_the_landed_rows(spark, data_dir, scratch):
-    land = read_landing_tables(spark, f"{data_dir}/sf0.001")
+def write_landed_csv(spark, land, scratch):
+    """Writes each landed file's rows as CSV in the file's own header order; returns (path, header) pairs."""
     manifest = land.manifest.select("source_file", "header").collect()
     written = []
     for row in manifest:
@@ -23,7 +26,18 @@ def test_csv_files_read_back_as_the_landed_rows(spark, data_dir, scratch):
             target, header=True, quote='"', escape='"', emptyValue='""'
         )
         written.append((target, header))
-    files = spark.createDataFrame(written, "source_file string, header array<string>")
+    return written
+
+
+@pytest.fixture()
+def landed(spark, data_dir, scratch):
+    land = read_landing_tables(spark, f"{data_dir}/sf0.001")
+    files = spark.createDataFrame(write_landed_csv(spark, land, scratch), "source_file string, header array<string>")
+    return land, files
+
+
+def test_csv_files_read_back_as_the_landed_rows(spark, landed):
+    land, files = landed
     back = build_bronze(
         scan_landed_csv(spark, files).withColumn("source_file", F.regexp_extract("source_file", r"([^/]+)/part-[^/]+$", 1))
     )
@@ -31,3 +45,10 @@ def test_csv_files_read_back_as_the_landed_rows(spark, data_dir, scratch):
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0
     assert original.exceptAll(back).count() == 0
+
+
+def test_refresh_over_csv_files_matches_the_stored_landing(spark, landed, scratch):
+    land, files = landed
+    from_csv = refresh.weekly_refresh(Lake(spark, root=scratch, database="csv_refresh"), landing_from_csv(spark, files))
+    from_tables = refresh.weekly_refresh(Lake(spark, root=scratch, database="table_refresh"), land)
+    assert {tuple(r) for r in from_csv.collect()} == {tuple(r) for r in from_tables.collect()}

@@ -21,10 +21,15 @@ class SchemaConflict(ValueError):
 
 
 class Lake:
-    """Named tables and views of one database under a root folder."""
+    """Named tables and views of one database under a root folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "trips"):
+    ``format`` is the table format (Parquet by default; an ACID format such as
+    Delta, when its package is on the session, makes overwrites atomic).
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "trips", format: str = "parquet"):
         self.spark = spark
+        self.format = format
         base = root or spark.conf.get(LAKE_ROOT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
         self.root = base.rstrip("/")
         self.database = database
@@ -39,7 +44,7 @@ class Lake:
     def schema(self, table: str) -> StructType | None:
         """Stored schema of a table, or None when it was never written."""
         try:
-            return self.spark.read.parquet(self.path(table)).schema
+            return self.read(table).schema
         except AnalysisException as err:
             if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
@@ -49,11 +54,11 @@ class Lake:
         return self.schema(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.format(self.format).load(self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
         """Replaces the table with ``df`` and returns the stored table."""
-        df.write.mode("overwrite").parquet(self.path(table))
+        df.write.format(self.format).mode("overwrite").save(self.path(table))
         self._register(table)
         return self.read(table)
 
@@ -64,13 +69,13 @@ class Lake:
         return self.overwrite(merged, table)
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(self.path(table))
+        df.write.format(self.format).mode("append").save(self.path(table))
         self._register(table)
 
     def _register(self, table: str) -> None:
         name = self.name(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(table)}'")
+        self.spark.sql(f"CREATE TABLE {name} USING {self.format} LOCATION '{self.path(table)}'")
 
     def publish_view(self, view: str, sql: str) -> DataFrame:
         """Stores ``sql`` as a view computed when read; ``{db}`` in the text names this database."""

@@ -56,6 +56,11 @@ def _row_position(df: DataFrame) -> list:
         return [F.monotonically_increasing_id()]
 
 
+def landing_from_csv(spark: SparkSession, manifest: DataFrame, previous_bronze: DataFrame | None = None) -> Landing:
+    """A landing read straight from the CSV files the manifest lists."""
+    return Landing(scan_landed_csv(spark, manifest), manifest, previous_bronze)
+
+
 def spread_rows(df: DataFrame, metric: str = "landed_rows") -> DataFrame:
     """Spreads an under-split input over the session's cores before CPU-heavy parsing.
 
