@@ -80,8 +80,9 @@ def test_referential_integrity(broken):
 
 def test_vendor_orphans_list_null_and_unknown_vendors(broken):
     _, star = broken
-    rows = vendor_orphan_trips(star).collect()
-    assert sorted((r["vendor_id"] or "") for r in rows) == ["", "9"]
+    orphans = vendor_orphan_trips(star)
+    assert orphans.columns == star.f_trips.columns
+    assert sorted((r["vendor_id"] or "") for r in orphans.collect()) == ["", "9"]
 
 
 def test_payment_share_counts_orphans_in_denominator(broken):

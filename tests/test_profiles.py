@@ -80,9 +80,19 @@ def test_vendor_orphans_match_integrity_count(spark, data_dir):
     assert jobs.vendor_orphan_trips(spark, path).count() == counts["Fact trips without vendor reference"]
 
 
+FACT_COLUMNS = [
+    "time_id", "vendor_id", "payment_type_id", "passenger_count", "trip_distance", "fare_amount", "tip_amount",
+    "tolls_amount", "total_amount", "trip_duration_minutes", "trip_status", "pickup_latitude", "pickup_longitude",
+    "dropoff_latitude", "dropoff_longitude", "trip_id",
+]
+
+
 def test_fact_rows_and_ids(spark, data_dir):
     path = f"{data_dir}/odd"
     fact = jobs.fact_trips(spark, path)
+    assert fact.columns == FACT_COLUMNS
+    assert jobs.vendor_orphan_trips(spark, path).columns == FACT_COLUMNS
+    assert jobs.conform_gold_types(spark, path).columns == FACT_COLUMNS
     assert fact.count() == jobs.silver_rows(spark, path).count()
     assert fact.select("trip_id").distinct().count() == fact.count()
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def find_orphans(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """Fact rows whose ``key`` equals no dimension key; NULL keys never match."""
+    """Fact rows, columns in the fact's order, whose ``key`` equals no dimension key; NULL keys never match."""
     dim_keys = dim.select(F.col(dim_key or key).alias(key))
-    return fact.join(dim_keys, on=key, how="left_anti")
+    return fact.join(dim_keys, on=key, how="left_anti").select(*fact.columns)
 
 
 def count_orphans(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
