@@ -155,3 +155,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     many = build_star(build_silver(build_bronze(raw.repartition(13))))
     assert_same_rows(reports.trips_by_time(one).collect(), reports.trips_by_time(many).collect())
     assert_same_rows(one.d_time.collect(), many.d_time.collect())
+
+
+def test_first_run_without_former_bronze(spark, data_dir, scratch):
+    first = os.path.join(scratch, "first_run")
+    for table in ("raw_trips", "landed_files"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").write.parquet(os.path.join(first, f"{table}.parquet"))
+    diff = jobs.bronze_run_diff(spark, first).collect()
+    assert all(r["previous_rows"] == 0 and r["row_change"] == r["current_rows"] for r in diff)
+    schema = jobs.bronze_schema_diff(spark, first).collect()
+    assert all(r["in_current"] and not r["in_previous"] for r in schema) and len(schema) == 21
+    lake = Lake(spark, root=scratch, database="first_run")
+    landing = jobs.landing(spark, first)
+    counts = {r["table_name"]: r["row_count"] for r in refresh.weekly_refresh(lake, landing).collect()}
+    assert counts["bronze_trips"] == 2100 and "meter_model" not in lake.read("bronze_trips").columns

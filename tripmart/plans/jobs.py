@@ -10,6 +10,7 @@ result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmart import rules
 from tripmart.plans import bronze as bronze_plan
@@ -73,7 +74,7 @@ def bronze_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrites ``bronze_trips`` with this run's rows, keeping former-only columns of the given former table."""
     land = landing(spark, folder)
     new = bronze_plan.build_bronze(land.raw, land.manifest)
-    merged = merge_former_columns(new, land.previous_bronze.schema)
+    merged = merge_former_columns(new, land.previous_bronze.schema) if land.previous_bronze is not None else new
     return Lake(spark).overwrite(merged, refresh.BRONZE_TABLE)
 
 
@@ -81,13 +82,16 @@ def bronze_schema_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Column-by-column comparison of this run's bronze schema with the former bronze table's."""
     land = landing(spark, folder)
     current = bronze_plan.build_bronze(land.raw).schema
-    return bronze_plan.bronze_schema_diff(spark, land.previous_bronze.schema, current)
+    previous = land.previous_bronze.schema if land.previous_bronze is not None else StructType([])
+    return bronze_plan.bronze_schema_diff(spark, previous, current)
 
 
 def bronze_run_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per source file in the former bronze table and in this run, and the change."""
     land = landing(spark, folder)
-    return bronze_plan.bronze_run_diff(land.previous_bronze, bronze_plan.build_bronze(land.raw, land.manifest))
+    current = bronze_plan.build_bronze(land.raw, land.manifest)
+    previous = land.previous_bronze if land.previous_bronze is not None else current.limit(0)
+    return bronze_plan.bronze_run_diff(previous, current)
 
 
 def numeric_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
