@@ -8,6 +8,7 @@ table is replaced whole, so running the refresh twice gives the same rows
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -70,10 +71,17 @@ def publish_views(lake: Lake) -> dict[str, DataFrame]:
 
 
 def load_gold(lake: Lake, silver: DataFrame) -> Star:
-    """Writes the three dimensions, then the fact, then publishes the two views."""
+    """Writes the three dimensions (concurrently), then the fact, then publishes the two views.
+
+    The dimension writes are independent small jobs, so they run side by side
+    on the same session; the fact is written only after all of them succeeded.
+    """
     star = build_star(silver)
-    for name, df in star.tables().items():
-        lake.overwrite(df, name)
+    dims = {name: df for name, df in star.tables().items() if name != "f_trips"}
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        for written in [pool.submit(lake.overwrite, df, name) for name, df in dims.items()]:
+            written.result()
+    lake.overwrite(star.f_trips, "f_trips")
     publish_views(lake)
     return stored_star(lake)
 
