@@ -12,7 +12,7 @@ from tripmart.plans.bronze import LandedFileError, build_bronze, validate_landed
 from tripmart.plans.gold import build_star
 from tripmart.plans.silver import build_silver
 from tripmart.sources.lake import Lake, SchemaConflict
-from tripmart.sources.landing import Landing, scan_landed_csv
+from tripmart.sources.landing import Landing, scan_landed_csv, spread_rows
 
 from .helpers import BASE, assert_same_rows
 
@@ -169,3 +169,23 @@ def test_first_run_without_former_bronze(spark, data_dir, scratch):
     landing = jobs.landing(spark, first)
     counts = {r["table_name"]: r["row_count"] for r in refresh.weekly_refresh(lake, landing).collect()}
     assert counts["bronze_trips"] == 2100 and "meter_model" not in lake.read("bronze_trips").columns
+
+
+def test_lake_formats_and_partitioned_tables(spark, scratch):
+    lake = Lake(spark, root=scratch, database="orc_test", format="orc")
+    df = spark.createDataFrame([("2024-01", 1), ("2024-02", 2)], "month string, n int")
+    stored = lake.overwrite(df, "t", partition_by=["month"])
+    assert sorted(tuple(r) for r in stored.select("month", "n").collect()) == [("2024-01", 1), ("2024-02", 2)]
+    assert os.path.isdir(os.path.join(scratch, "orc_test", "t", "month=2024-01"))
+    assert spark.table("`orc_test`.`t`").count() == 2
+
+
+def test_spread_leaves_well_split_input_alone(spark, scratch):
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread_rows(many) is many
+    path = os.path.join(scratch, "one_file")
+    spark.range(0, 1000).coalesce(1).write.parquet(path)
+    single = spark.read.parquet(path)
+    spread = spread_rows(single)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))

@@ -56,10 +56,17 @@ class Lake:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.format).load(self.path(table))
 
-    def overwrite(self, df: DataFrame, table: str) -> DataFrame:
-        """Replaces the table with ``df`` and returns the stored table."""
-        df.write.format(self.format).mode("overwrite").save(self.path(table))
-        self._register(table)
+    def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Replaces the table with ``df`` and returns the stored table.
+
+        ``partition_by`` lays the table out in folders by those columns, so
+        readers filtering on them skip whole folders.
+        """
+        writer = df.write.format(self.format).mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(self.path(table))
+        self._register(table, partition_by)
         return self.read(table)
 
     def overwrite_merging_schema(self, df: DataFrame, table: str) -> DataFrame:
@@ -72,10 +79,13 @@ class Lake:
         df.write.format(self.format).mode("append").save(self.path(table))
         self._register(table)
 
-    def _register(self, table: str) -> None:
+    def _register(self, table: str, partition_by: list[str] | None = None) -> None:
         name = self.name(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Partition columns are inferred from the folder layout; their partitions then need recovering.
         self.spark.sql(f"CREATE TABLE {name} USING {self.format} LOCATION '{self.path(table)}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def publish_view(self, view: str, sql: str) -> DataFrame:
         """Stores ``sql`` as a view computed when read; ``{db}`` in the text names this database."""
