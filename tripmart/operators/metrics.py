@@ -1,4 +1,4 @@
-"""Aggregation building blocks: tagged counts, mergeable means, shares, unpivot and top-k."""
+"""Aggregation building blocks: tagged counts, mergeable means, unpivot and top-k."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.numeric import exact_percentage
-
 
 def tagged_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row holding the row count of each named frame.
@@ -53,11 +51,6 @@ def rollup_means(
     return partial.groupBy(*keys).agg(*aggs)
 
 
-def share_column(part: Column, total: Column) -> Column:
-    """Percentage of ``total`` as an exact decimal(27,2), half up."""
-    return exact_percentage(part, total)
-
-
 def unpivot_row(df: DataFrame, label: str, value: str) -> DataFrame:
     """Turns a one-row frame into (label, value) rows, one per column, in column order."""
     return df.unpivot([], df.columns, label, value)
