@@ -12,7 +12,7 @@ from tripmart.plans.bronze import LandedFileError, build_bronze, validate_landed
 from tripmart.plans.gold import build_star
 from tripmart.plans.silver import build_silver
 from tripmart.sources.lake import Lake, SchemaConflict
-from tripmart.sources.landing import Landing, scan_landed_csv, spread_rows
+from tripmart.sources.landing import Landing, manifest_from_paths, scan_landed_csv, spread_rows
 
 from .helpers import BASE, assert_same_rows
 
@@ -57,6 +57,16 @@ def test_reordered_and_case_changed_headers_align_by_name(spark, scratch):
     ]
 
 
+def test_manifest_from_paths_reads_each_header(spark, scratch):
+    reordered = canonical_header()[::-1]
+    a = write_csv(scratch, "yellow_tripdata_2024-01.csv", canonical_header(), [trip_row(fare_amount="11")])
+    b = write_csv(scratch, "yellow_tripdata_2024-02.csv", reordered, [trip_row(fare_amount="22")])
+    manifest = manifest_from_paths(spark, [a, b])
+    assert {r["source_file"]: list(r["header"]) for r in manifest.collect()} == {a: canonical_header(), b: reordered}
+    fares = sorted(r["fare_amount"] for r in scan_landed_csv(spark, manifest).collect())
+    assert fares == ["11", "22"]
+
+
 def test_file_whose_header_differs_from_its_group_fails(spark, scratch):
     reordered = canonical_header()[::-1]
     a = write_csv(scratch, "yellow_tripdata_2024-01.csv", canonical_header(), [trip_row()])

@@ -56,6 +56,17 @@ def _row_position(df: DataFrame) -> list:
         return [F.monotonically_increasing_id()]
 
 
+def manifest_from_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A manifest (``source_file``, ``header``) for CSV files known only by path.
+
+    Each file's header comes from its first line alone (no type inference),
+    one small read per file; the number of landed files, not their size,
+    sets the cost.
+    """
+    rows = [(path, spark.read.csv(path, header=True).columns) for path in paths]
+    return spark.createDataFrame(rows, "source_file string, header array<string>")
+
+
 def landing_from_csv(spark: SparkSession, manifest: DataFrame, previous_bronze: DataFrame | None = None) -> Landing:
     """A landing read straight from the CSV files the manifest lists."""
     return Landing(scan_landed_csv(spark, manifest), manifest, previous_bronze)
