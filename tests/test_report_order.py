@@ -25,6 +25,7 @@ def keys(rows, *names):
         ("vendor_market_share", ["trip_count"], True),
         ("payment_distribution", ["trip_count"], True),
         ("payment_distribution_grouped", ["trip_count"], True),
+        ("pickup_grid_density", ["trips"], True),
     ],
 )
 def test_sorted(spark, folder, job, columns, descending):

@@ -290,6 +290,11 @@ def vendor_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.vendor_payment_mix(star_tables(spark, folder))
 
 
+def pickup_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean amount per pickup grid cell of 0.01 degree."""
+    return reports.pickup_grid_density(gold.build_fact(silver_rows(spark, folder)))
+
+
 def distance_vs_value(spark: SparkSession, folder: str) -> DataFrame:
     """Mean amount and mean price per distance unit for distance bins from 1 to 50."""
     return reports.distance_vs_value(gold.build_fact(silver_rows(spark, folder)))

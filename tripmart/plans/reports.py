@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tripmart import rules
 from tripmart.functions.labels import collapse, decode
-from tripmart.functions.numeric import exact_percentage
+from tripmart.functions.numeric import exact_percentage, to_decimal
+from tripmart.functions.parsing import is_plain_number
 from tripmart.operators.metrics import partial_sums, rollup_means
 from tripmart.plans.gold import Star
 
@@ -86,6 +87,28 @@ def vendor_payment_mix(star: Star) -> DataFrame:
     )
 
 
+def pickup_grid_density(fact: DataFrame, decimals: int = 2) -> DataFrame:
+    """Trips and mean amount per pickup grid cell, busiest first.
+
+    A cell is the pickup latitude and longitude rounded half up to ``decimals``
+    places on their decimal value. Only pickups whose two coordinates are plain
+    numbers other than zero, and fit decimal(10,6), are placed; the rest have
+    no position.
+    """
+    lat = to_decimal(F.col("pickup_latitude"), 10, 6)
+    lon = to_decimal(F.col("pickup_longitude"), 10, 6)
+    placed = fact.filter(
+        is_plain_number(F.col("pickup_latitude"))
+        & is_plain_number(F.col("pickup_longitude"))
+        & (lat != 0)
+        & (lon != 0)
+    )
+    cells = placed.groupBy(
+        F.round(lat, decimals).cast("double").alias("cell_lat"), F.round(lon, decimals).cast("double").alias("cell_lon")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_amount"))
+    return cells.orderBy(F.col("trips").desc(), "cell_lat", "cell_lon")
+
+
 def _by_vendor(star: Star, count_name: str) -> DataFrame:
     per_vendor = partial_sums(star.f_trips, ["vendor_id"], sorted(set(TRIP_MEANS.values())))
     joined = per_vendor.join(star.d_vendor, on="vendor_id", how="inner")
