@@ -14,7 +14,7 @@ ALL_JOBS = [
     "coordinate_quality", "amount_consistency", "dim_time", "dim_vendor", "dim_payment_type", "conform_gold_types",
     "vendor_orphan_trips", "landed_file_validation", "bronze_run_diff", "numeric_parse_failures", "time_format_mix",
     "trips_by_time", "trips_by_vendor", "hourly_distribution", "payment_distribution", "payment_distribution_grouped",
-    "vendor_market_share", "weekday_distribution", "distance_vs_value", "daily_trips", "vendor_payment_mix", "pickup_grid_density",
+    "vendor_market_share", "weekday_distribution", "distance_vs_value", "daily_trips", "vendor_payment_mix", "pickup_grid_density", "file_landing_delay",
 ]
 
 

@@ -94,6 +94,12 @@ def bronze_run_diff(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_plan.bronze_run_diff(previous, current)
 
 
+def file_landing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: days between the end of its month and its landing, and its bronze rows."""
+    land = landing(spark, folder)
+    return quality.file_landing_delay(land.manifest, bronze_plan.build_bronze(land.raw, land.manifest))
+
+
 def numeric_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and numeric column: NULL values and text that is not a plain number (both become 0.0 in silver)."""
     return quality.numeric_parse_failures(bronze_rows(spark, folder))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart import rules
 from tripmart.functions.calendar import year_month
 from tripmart.functions.numeric import exact_percentage, to_cents
-from tripmart.functions.parsing import is_plain_number, time_format_class
+from tripmart.functions.parsing import file_version, is_plain_number, time_format_class
 from tripmart.operators.integrity import count_orphans, find_orphans
 from tripmart.operators.metrics import tagged_counts, top_k, unpivot_row
 from tripmart.plans.gold import Star
@@ -277,6 +277,34 @@ def numeric_parse_failures(bronze: DataFrame) -> DataFrame:
     )
 
 
+def file_landing_delay(manifest: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per landed file: days from the end of the month it is named for to its landing, and its rows.
+
+    The month comes from the file version ('yyyy-MM...'); files without one
+    (a hand-made backfill) get no delay. Rows are counted per file first, so
+    the join with the manifest is one row per file on each side.
+    """
+    rows = bronze.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    version = file_version(F.col("source_file"))
+    month_start = F.try_to_timestamp(F.concat(F.substring(version, 1, 7), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    month_end = F.add_months(F.to_date(month_start), 1).cast("timestamp")
+    # Landing times are wall-clock values; cast, they read in the session's UTC.
+    delay = (F.unix_seconds(F.col("landed_at").cast("timestamp")) - F.unix_seconds(month_end)) / F.lit(86400.0)
+    files = manifest.select(
+        "source_file",
+        version.alias("file_version"),
+        "landed_at",
+        F.when(version.rlike(r"^[0-9]{4}-[0-9]{2}"), delay).alias("delay_days"),
+    )
+    return (
+        files.join(rows, on="source_file", how="left")
+        .select(
+            "source_file", "file_version", "landed_at", "delay_days", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
+        )
+        .orderBy("landed_at", "source_file")
+    )
+
+
 def amount_consistency(silver: DataFrame) -> DataFrame:
     """Per file: silver trips, trips whose total differs from its components by a cent or more, largest gap.
 
