@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripmart.llm import language_id, pseudonyms, quality_classifier, secret_scan
+from tripmart.llm import decontamination, language_id, packing, pseudonyms, quality_classifier, secret_scan
 from tripmart.llm import quality_rules as quality_rules_by_host
 
 
@@ -64,3 +65,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.joined_spans(base), 256).alias("base_sha256"), secret_scan.joined_spans(F.col("spans")).alias("spans"),
         "n_examples", "n_live", "most_owners",
     )
+
+
+def tokenizer_path() -> str:
+    """The vocabulary in the folder that TOKENIZER_DIR names; executors need it at the same path."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence and a checksum of its token ids."""
+    documents = table(spark, folder, "documents")
+    packed = packing.pack_documents(documents, "doc_id", "text", tokenizer_path(), F.crc32("ids").alias("ids_crc32"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a passage of a benchmark item, and the edits between both."""
+    return decontamination.contaminated(table(spark, folder, "documents"), "doc_id", "text", table(spark, folder, "benchmark"), "item_id", "text")
