@@ -33,10 +33,10 @@ SAMPLED_STEPS = 2
 ITEMS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 2 << 20
 
-# Letters, digits and all bytes beyond ASCII make words; ASCII letters count in lower case.
+# Lower-case letters, digits and all bytes beyond ASCII make words.
 WORD_BYTES = np.zeros(256, np.uint64)
 WORD_BYTES[48:58] = np.arange(48, 58)
-WORD_BYTES[97:123] = WORD_BYTES[65:91] = np.arange(97, 123)
+WORD_BYTES[97:123] = np.arange(97, 123)
 WORD_BYTES[128:] = np.arange(128, 256)
 
 
@@ -46,9 +46,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def word_symbols(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each word of all texts, and the place where each text's words start."""
-    values = WORD_BYTES[data]
+def word_symbols(data: np.ndarray, starts: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word of all texts, and the place where each text's words start. Bytes with value 0 in ``word_bytes`` part words."""
+    values = word_bytes[data]
     inside = values > 0
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -101,16 +101,16 @@ def walk(words: np.ndarray, at: np.ndarray, seed: np.ndarray, steps: np.ndarray,
 def probes_of(items: list[str], recall: float = RECALL, seed: int = 3) -> Probes:
     """Samples each item often enough to find a passage with the most edits allowed at the wanted recall.
 
-    The word that a window begins with and the sampled ones must be free of
-    edits, and so must the words between, or the walk has to fall into step again.
-    Windows begin with an item's longest words, as these are rare.
+    A window is found when the words that it begins with and that are sampled
+    are free of edits and the walk reads them in step, for which some of the
+    words between must be free of edits too. Windows begin with an item's longest words, as these are rare.
     """
     rng = np.random.default_rng(seed)
     hit = (1 - MAX_EDITS) ** (2 * SAMPLED_STEPS + 1)
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - hit))
     words, rows = [], []
     for number, text in enumerate(items):
-        data = np.frombuffer((text or "").encode(), np.uint8)
+        data = np.frombuffer((text or "").lower().encode(), np.uint8)
         symbols, _ = word_symbols(data, np.array([0, len(data)]))
         words.append(symbols)
         if len(symbols) < MIN_ITEM_WORDS:
@@ -193,7 +193,7 @@ def items_found(text: Column, items: list[str]) -> Column:
         kind = pa.struct([("item", pa.int32()), ("edits", pa.int32()), ("words", pa.int32()), ("word", pa.int64())])
         return pa.array(rows, pa.list_(kind))
 
-    return find.asNondeterministic()(text)
+    return find.asNondeterministic()(F.lower(text))
 
 
 def item_blocks(items: DataFrame, key: str, text: str):

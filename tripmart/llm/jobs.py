@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripmart.llm import decontamination, language_id, packing, pseudonyms, quality_classifier, secret_scan
+from tripmart.llm import decontamination, language_id, packing, pseudonyms, quality_classifier, secret_scan, similarity_join
 from tripmart.llm import quality_rules as quality_rules_by_host
 
 
@@ -82,3 +82,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with a passage of a benchmark item, and the edits between both."""
     return decontamination.contaminated(table(spark, folder, "documents"), "doc_id", "text", table(spark, folder, "benchmark"), "item_id", "text")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of similar documents and the number of different texts that it is similar to."""
+    return similarity_join.similar_documents(table(spark, folder, "documents"), "doc_id", "text").drop("row")
