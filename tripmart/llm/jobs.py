@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripmart.llm import decontamination, language_id, packing, pseudonyms, quality_classifier, secret_scan, similarity_join
+from tripmart.llm import decontamination, language_id, packing, pseudonyms, quality_classifier, repeated_passages, secret_scan, similarity_join
 from tripmart.llm import quality_rules as quality_rules_by_host
 
 
@@ -87,3 +87,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of similar documents and the number of different texts that it is similar to."""
     return similarity_join.similar_documents(table(spark, folder, "documents"), "doc_id", "text").drop("row")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand in an earlier document are removed."""
+    return repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), "doc_id", "text")
