@@ -156,13 +156,22 @@ def repeated_windows(phrases: DataFrame) -> DataFrame:
     several = dictionary.groupBy("anchor").agg(F.count("*").alias("phrases"))
     entries = stage(dictionary.join(several, "anchor").select(F.col("anchor").alias("_anchor"), F.col("phrase").alias("_phrase"), "first", "phrases"), "phrase-entries")
     placed = phrases.join(entries, (F.col("anchor") == F.col("_anchor")) & (F.col("phrase") == F.col("_phrase")))
-    windows = F.length("bytes") - WINDOW + 1
-    whole = placed.where("first < doc_id").select("text_hash", "at", windows.alias("number"))
     # Only the first holder of a phrase can have windows that are new and others that aren't.
-    ends = placed.where("first = doc_id and phrases > 1").select("text_hash", "doc_id", "at", "bytes", F.explode(F.sequence(F.lit(0), windows - 1)).alias("shift"))
-    single = ends.select("text_hash", "doc_id", (F.col("at") + F.col("shift")).alias("at"), F.substring("bytes", F.col("shift") + 1, F.lit(WINDOW)).alias("window"))
-    earliest = single.groupBy(F.col("window").alias("_window")).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    parts = single.join(earliest, F.col("window") == F.col("_window")).where("earliest < doc_id").select("text_hash", "at", F.lit(1).alias("number"))
+    end = (F.col("first") == F.col("doc_id")) & (F.col("phrases") > 1)
+    placed = placed.where((F.col("first") < F.col("doc_id")) | end).select(
+        "text_hash", "doc_id", "at", "anchor", (F.length("bytes") - WINDOW + 1).alias("number"), F.when(end, F.col("bytes")).alias("bytes")
+    )
+    placed = stage(placed, "placed-phrases")
+    whole = placed.where("bytes is null").select("text_hash", "at", "number")
+    ends = placed.where("bytes is not null").select("text_hash", "doc_id", "at", "anchor", "bytes", F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("shift"))
+    # Two independent hashes of 64 bits, of the window and of its anchor, stand for a window.
+    window = F.xxhash64(F.substring("bytes", F.col("shift") + 1, F.lit(WINDOW)))
+    single = ends.select("text_hash", "doc_id", (F.col("at") + F.col("shift")).alias("at"), "anchor", window.alias("window"))
+    earliest = single.groupBy(F.col("anchor").alias("_anchor"), F.col("window").alias("_window")).agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
+    ).where("earliest < latest")
+    same = (F.col("window") == F.col("_window")) & (F.col("anchor") == F.col("_anchor"))
+    parts = single.join(earliest, same).where("earliest < doc_id").select("text_hash", "at", F.lit(1).alias("number"))
     return whole.unionByName(parts).groupBy("text_hash").agg(F.collect_list(F.struct("at", "number")).alias("repeated"))
 
 

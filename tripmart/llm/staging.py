@@ -21,10 +21,13 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a second read of the stored
     rows, not a second computation, and several readers share one computation.
+    The shuffle files behind the rows are then of no use. Spark deletes them
+    once the JVM has collected their handles, so a collection is asked for.
     """
     spark = rows.sparkSession
     path = shared_folder(spark, name)
     rows.write.parquet(path)
+    spark._jvm.System.gc()
     return spark.read.schema(rows.schema).parquet(path)
 
 
