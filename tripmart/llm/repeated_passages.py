@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tripmart.llm.decontamination import mixed
-from tripmart.llm.staging import stage
+from tripmart.llm.staging import discard, stage
 from tripmart.llm.utf8 import text_bytes
 
 WINDOW = 50
@@ -151,7 +151,7 @@ def shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_windows(phrases: DataFrame) -> DataFrame:
-    """For each text the windows that an earlier document has: first window and number, as arrays ``at`` and ``number``."""
+    """For each text the windows that an earlier document has, as runs of a first window and a number. Deletes the staged phrases."""
     dictionary = phrases.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("first"))
     several = dictionary.groupBy("anchor").agg(F.count("*").alias("phrases"))
     entries = stage(dictionary.join(several, "anchor").select(F.col("anchor").alias("_anchor"), F.col("phrase").alias("_phrase"), "first", "phrases"), "phrase-entries")
@@ -162,6 +162,7 @@ def repeated_windows(phrases: DataFrame) -> DataFrame:
         "text_hash", "doc_id", "at", "anchor", (F.length("bytes") - WINDOW + 1).alias("number"), F.when(end, F.col("bytes")).alias("bytes")
     )
     placed = stage(placed, "placed-phrases")
+    discard(phrases, entries)
     whole = placed.where("bytes is null").select("text_hash", "at", "number")
     ends = placed.where("bytes is not null").select("text_hash", "doc_id", "at", "anchor", "bytes", F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("shift"))
     # Two independent hashes of 64 bits, of the window and of its anchor, stand for a window.
@@ -170,6 +171,7 @@ def repeated_windows(phrases: DataFrame) -> DataFrame:
     earliest = single.groupBy(F.col("anchor").alias("_anchor"), F.col("window").alias("_window")).agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     ).where("earliest < latest")
+    earliest = stage(earliest, "repeated-windows")
     same = (F.col("window") == F.col("_window")) & (F.col("anchor") == F.col("_anchor"))
     parts = single.join(earliest, same).where("earliest < doc_id").select("text_hash", "at", F.lit(1).alias("number"))
     return whole.unionByName(parts).groupBy("text_hash").agg(F.collect_list(F.struct("at", "number")).alias("repeated"))
@@ -212,6 +214,7 @@ def remove_repeated_passages(documents: DataFrame, key: str, text: str) -> DataF
     asked = shared.groupBy("text_hash").agg(F.flatten(F.collect_list("anchors")).alias("anchors")).join(owners, "text_hash")
     asked = asked.select(F.col("text_hash").alias("_hash"), "anchors", "owner")
     likely = stage(able.join(asked, (F.col("text_hash") == F.col("_hash")) & (F.col("doc_id") == F.col("owner"))).select("text_hash", "doc_id", "text", "anchors"), "likely-texts")
+    discard(shared)
     phrases = stage(likely.mapInArrow(shared_phrases, PHRASES), "phrases")
     cut = likely.select("text_hash", "text").join(repeated_windows(phrases), "text_hash").select("text_hash", F.arrow_udf(without_windows, REMOVED)("text", "repeated").alias("r"))
     cut = cut.select(F.col("text_hash").alias("_cut"), "r.removed", "r.spans", F.sha2("r.kept", 256).alias("sha256")).dropDuplicates(["_cut"])

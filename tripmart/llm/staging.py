@@ -28,7 +28,16 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     path = shared_folder(spark, name)
     rows.write.parquet(path)
     spark._jvm.System.gc()
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    stored.staged_in = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that ``stage`` returned and that nothing will read again."""
+    for table in tables:
+        spark = table.sparkSession
+        _file_system(spark, table.staged_in).delete(spark._jvm.org.apache.hadoop.fs.Path(table.staged_in), True)
 
 
 def _file_system(spark: SparkSession, path: str):
