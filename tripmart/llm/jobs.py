@@ -69,7 +69,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenizer_path() -> str:
     """The vocabulary in the folder that TOKENIZER_DIR names; executors need it at the same path."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ computed by Spark.
 
 from __future__ import annotations
 
+import base64
 import bisect
-import os
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
 # Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+# How the byte-level vocabulary splits text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordTokenizer:
@@ -36,19 +38,19 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes | None] = {}
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_ordinary(text), "<u4").tobytes()
 
     def learn(self, words: list[str]) -> None:
-        for word, ids in zip(words, self.encode_all([" " + w for w in words])):
-            self.known[word] = ids if word and not word[0].isspace() and not word[-1].isspace() else None
+        for word in words:
+            self.known[word] = self.encode_whole(" " + word) if word and not word[0].isspace() and not word[-1].isspace() else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -63,9 +65,9 @@ class WordTokenizer:
                 self.learn(new)
             ids = list(map(known.__getitem__, words))
             if None in ids or (words and (not first or first[-1].isspace())):
-                out += self.encode_all([text])
+                out.append(self.encode_whole(text))
             else:
-                out.append(self.encode_all([first])[0] + b"".join(ids))
+                out.append(self.encode_whole(first) + b"".join(ids))
         return out
 
 
@@ -83,7 +85,6 @@ def pieces_of(text: Column, tokenizer_file: str, length: int = SEQUENCE_LENGTH)
 
     @F.arrow_udf(PIECES)
     def tokenize(column: pa.Array) -> pa.Array:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if not loaded:
             loaded.append(WordTokenizer(tokenizer_file))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()

@@ -26,7 +26,7 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = shared_folder(spark, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     spark._jvm.System.gc()
     stored = spark.read.schema(rows.schema).parquet(path)
     stored.staged_in = path
