@@ -12,7 +12,7 @@ from tripmart.plans.bronze import LandedFileError, build_bronze, validate_landed
 from tripmart.plans.gold import build_star
 from tripmart.plans.silver import build_silver
 from tripmart.sources.lake import Lake, SchemaConflict
-from tripmart.sources.landing import Landing, manifest_from_paths, scan_landed_csv, spread_rows
+from tripmart.sources.landing import Landing, manifest_from_paths, scan_landed_csv
 
 from .helpers import BASE, assert_same_rows
 
@@ -190,12 +190,9 @@ def test_lake_formats_and_partitioned_tables(spark, scratch):
     assert spark.table("`orc_test`.`t`").count() == 2
 
 
-def test_spread_leaves_well_split_input_alone(spark, scratch):
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_rows(many) is many
-    path = os.path.join(scratch, "one_file")
-    spark.range(0, 1000).coalesce(1).write.parquet(path)
-    single = spark.read.parquet(path)
-    spread = spread_rows(single)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+def test_source_file_is_the_path_as_given(spark, scratch):
+    path = os.path.join(scratch, "yellow tripdata_2024-01.csv")
+    with open(path, "w") as file:
+        file.write(",".join(rules.TRIP_COLUMNS) + "\n" + ",".join("1" for _ in rules.TRIP_COLUMNS) + "\n")
+    rows = scan_landed_csv(spark, manifest_from_paths(spark, [path])).collect()
+    assert [r.source_file for r in rows] == [path]

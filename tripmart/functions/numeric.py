@@ -30,7 +30,7 @@ def to_cents(c: Column) -> Column:
 
 def whole_int(c: Column, text: bool = False) -> Column:
     """Integer value of a number (or of text, spaces ignored); NULL unless whole and in int range."""
-    d = (F.trim(c) if text else c).try_cast("decimal(38,8)")
+    d = (F.trim(c) if text else c).try_cast("decimal(38,18)")
     in_range = (d >= F.lit(-2147483648)) & (d <= F.lit(2147483647))
     return F.when(in_range & (d == F.floor(d)), d.cast("int"))
 

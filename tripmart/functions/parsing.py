@@ -18,8 +18,8 @@ def is_plain_number(c: Column, pattern: str = rules.PLAIN_NUMBER_PATTERN) -> Col
 
 
 def parse_number(c: Column, default: float = 0.0, pattern: str = rules.PLAIN_NUMBER_PATTERN) -> Column:
-    """Plain-number text to double; anything else, NULL included, to ``default``."""
-    return F.when(is_plain_number(c, pattern), c.try_cast("double")).otherwise(F.lit(default))
+    """Plain-number text to double; anything else, NULL included, to ``default``. Minus zero becomes zero."""
+    return F.when(is_plain_number(c, pattern), c.try_cast("double") + F.lit(0.0)).otherwise(F.lit(default))
 
 
 def _format_fit(c: Column, pattern: str, shape: str) -> Column:

@@ -47,7 +47,7 @@ def validate_landed_files(manifest: DataFrame, expected=rules.TRIP_COLUMNS) -> D
 
 
 def check_landed_files(manifest: DataFrame, expected=rules.TRIP_COLUMNS) -> None:
-    """Raises ``LandedFileError`` naming up to 20 files that cannot be loaded.
+    """Raises ``LandedFileError`` naming every file that cannot be loaded.
 
     Reads only the manifest (one row per file), never the trip rows.
     """
@@ -55,7 +55,6 @@ def check_landed_files(manifest: DataFrame, expected=rules.TRIP_COLUMNS) -> None
         validate_landed_files(manifest, expected)
         .filter(~F.col("loadable"))
         .select("source_file", "missing_columns")
-        .limit(20)
         .collect()
     )
     if bad:

@@ -16,16 +16,15 @@ from tripmart import rules
 from tripmart.plans import bronze as bronze_plan
 from tripmart.plans import gold, quality, refresh, reports, silver as silver_plan
 from tripmart.plans.gold import Star
-from tripmart.session import ensure_checkpoint_dir, use_trip_time_zone
+from tripmart.session import use_trip_time_zone
 from tripmart.sources.lake import Lake, merge_former_columns
-from tripmart.sources.landing import Landing, read_landing_tables, spread_rows
+from tripmart.sources.landing import Landing, read_landing_tables
 
 
 def landing(spark: SparkSession, folder: str) -> Landing:
-    """Landing tables of a folder, with trip times read in UTC and an under-split raw table spread over the cores."""
+    """Landing tables of a folder, with trip times read in UTC."""
     use_trip_time_zone(spark)
-    land = read_landing_tables(spark, folder)
-    return Landing(spread_rows(land.raw), land.manifest, land.previous_bronze)
+    return read_landing_tables(spark, folder)
 
 
 def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,21 +38,9 @@ def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     return silver_plan.build_silver(bronze_rows(spark, folder))
 
 
-def stored_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows written once to the session's checkpoint folder.
-
-    Jobs that read silver in several branches (the fact, each dimension, a
-    total) would otherwise parse and deduplicate the raw rows once per branch;
-    the checkpoint also cuts the lineage, so a lost executor costs a re-read,
-    not a recomputation from the landing files.
-    """
-    ensure_checkpoint_dir(spark)
-    return silver_rows(spark, folder).checkpoint(eager=True)
-
-
 def star_tables(spark: SparkSession, folder: str) -> Star:
-    """The star schema over silver rows materialised once."""
-    return gold.build_star(stored_silver_rows(spark, folder))
+    """The star schema over silver rows, computed lazily: a report reads only the columns and dimensions that it needs."""
+    return gold.build_star(silver_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- bronze
@@ -148,7 +135,7 @@ def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Silver trips per status class with their exact share."""
-    return reports.trip_status_counts(stored_silver_rows(spark, folder))
+    return reports.trip_status_counts(silver_rows(spark, folder))
 
 
 def approx_distinct_pickup_seconds(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +216,7 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_silver_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Silver and fact totals, dimension sizes, rows lost and a status label."""
-    silver = stored_silver_rows(spark, folder)
+    silver = silver_rows(spark, folder)
     return quality.reconcile_silver_gold(silver, gold.build_star(silver))
 
 

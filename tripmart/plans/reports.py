@@ -104,7 +104,8 @@ def pickup_grid_density(fact: DataFrame, decimals: int = 2) -> DataFrame:
         & (lon != 0)
     )
     cells = placed.groupBy(
-        F.round(lat, decimals).cast("double").alias("cell_lat"), F.round(lon, decimals).cast("double").alias("cell_lon")
+        to_decimal(F.col("pickup_latitude"), 10, decimals).cast("double").alias("cell_lat"),
+        to_decimal(F.col("pickup_longitude"), 10, decimals).cast("double").alias("cell_lon"),
     ).agg(F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_amount"))
     return cells.orderBy(F.col("trips").desc(), "cell_lat", "cell_lon")
 

@@ -12,6 +12,7 @@ Two readers produce the same raw shape (the 19 trip columns as text plus
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -46,16 +47,6 @@ def read_landing_tables(spark: SparkSession, folder: str) -> Landing:
     return Landing(raw, manifest, previous)
 
 
-def _row_position(df: DataFrame) -> list:
-    """Columns naming each row's place in its file: path and row index for Parquet, else a position id."""
-    position = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    try:
-        df.select(*position).schema
-        return position
-    except AnalysisException:
-        return [F.monotonically_increasing_id()]
-
-
 def manifest_from_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
     """A manifest (``source_file``, ``header``) for CSV files known only by path.
 
@@ -72,27 +63,6 @@ def landing_from_csv(spark: SparkSession, manifest: DataFrame, previous_bronze:
     return Landing(scan_landed_csv(spark, manifest), manifest, previous_bronze)
 
 
-def spread_rows(df: DataFrame, metric: str = "landed_rows") -> DataFrame:
-    """Spreads an under-split input over the session's cores before CPU-heavy parsing.
-
-    A landed file that cannot be split (a gzip CSV, a single Parquet row group)
-    is read by one task, which would then type, filter and pre-aggregate every
-    row alone. When the scan yields fewer splits than the session's default
-    parallelism, rows are hash-partitioned by their place in the input file:
-    deterministic on task retry, even however many rows are identical, and with
-    no sort. The spread rows are then counted as the observed metric ``metric``
-    (delivered to query listeners); besides recording how many rows were read,
-    the observation keeps the optimizer from moving the quality filters, with
-    their parsing, below the redistribution and back into the single task.
-    Inputs already split wider than that are returned as is, so large inputs
-    never pay for an extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *_row_position(df)).observe(metric, F.count(F.lit(1)).alias("rows"))
-
-
 def _normalise(name: str) -> str:
     return name.strip().lower()
 
@@ -115,6 +85,17 @@ def align_header(header: list[str], expected=rules.TRIP_COLUMNS) -> list[tuple[s
     return [(seen[_normalise(c)], c) for c in expected]
 
 
+# A file's scheme, which is followed by one, two or three slashes.
+SCHEME = "^([A-Za-z0-9+.-]+):/+"
+
+
+def _uri(spark: SparkSession, path: str) -> str:
+    """A path the way Spark reports the file that a row came from, with one slash after the scheme."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = file.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(file).toUri().toString()
+    return re.sub(SCHEME, r"\1:/", uri)
+
+
 def scan_landed_csv(spark: SparkSession, manifest: DataFrame, expected=rules.TRIP_COLUMNS) -> DataFrame:
     """Reads every landed CSV with its header, all columns as text, in canonical column order.
 
@@ -122,11 +103,14 @@ def scan_landed_csv(spark: SparkSession, manifest: DataFrame, expected=rules.TRI
     multi-path scan with ``enforceSchema=False``, so a file whose header does
     not match its group's fails instead of being misread by position. The
     manifest holds one row per file; only its paths and headers reach the
-    driver, which has to list the files to plan the scan anyway.
+    driver, which has to list the files to plan the scan anyway. ``source_file``
+    is each file's path as the manifest gives it.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for row in manifest.select("source_file", "header").toLocalIterator():
         groups[tuple(row["header"])].append(row["source_file"])
+    # One row for each landed file, as in the manifest.
+    given = spark.createDataFrame([(_uri(spark, path), path) for paths in groups.values() for path in paths], "_uri string, source_file string")
     frames = []
     for header, paths in groups.items():
         pairs = align_header(list(header), expected)
@@ -135,8 +119,11 @@ def scan_landed_csv(spark: SparkSession, manifest: DataFrame, expected=rules.TRI
         frames.append(
             df.select(
                 *[F.col(f"`{h}`").alias(c) for h, c in pairs],
-                F.col("_metadata.file_path").alias("source_file"),
+                F.col("_metadata.file_path").alias("_file"),
             )
+            .join(F.broadcast(given), F.regexp_replace("_file", SCHEME, "$1:/") == F.col("_uri"), "left")
+            .withColumn("source_file", F.coalesce("source_file", "_file"))
+            .drop("_uri", "_file")
         )
     if not frames:
         empty = StructType([StructField(c, StringType(), True) for c in (*expected, "source_file")])
