@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tripmart.llm.staging import shared_folder
+from tripmart.llm.staging import shared_folder, stage
 
 # Fields of a record's header line, by archive version.
 ARC_FIELDS = {
@@ -177,7 +177,8 @@ def page_records(archives: DataFrame, page: str) -> DataFrame:
 
     Revisits get the size of the payload they refer to, and the number of its page.
     """
-    read = convert(archives, head_field(page).cast("long")).withColumn("page_id", head_field(page).cast("long"))
+    # Stored without the payloads, so that the files are parsed once.
+    read = stage(convert(archives, head_field(page).cast("long")).withColumn("page_id", head_field(page).cast("long")).drop("head"), "page-records")
     originals = read.where("record_type = 'response'").select(
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes")
     )
