@@ -135,9 +135,9 @@ def test_weekly_refresh_is_idempotent_and_views_match_reports(spark, data_dir, s
     for t, rows in tables.items():
         assert sorted(map(tuple, lake.read(t).drop("trip_id").collect()), key=str) == rows
     assert "meter_model" in lake.read("bronze_trips").columns
-    star = refresh.stored_star(lake)
-    assert_same_rows(spark.table("`refresh_test`.`vw_trips_by_time`").collect(), reports.trips_by_time(star).collect())
-    assert_same_rows(spark.table("`refresh_test`.`vw_trips_by_vendor`").collect(), reports.trips_by_vendor(star).collect())
+    fact = refresh.stored_star(lake).f_trips
+    assert_same_rows(spark.table("`refresh_test`.`vw_trips_by_time`").collect(), reports.trips_by_time(fact).collect())
+    assert_same_rows(spark.table("`refresh_test`.`vw_trips_by_vendor`").collect(), reports.trips_by_vendor(fact).collect())
     ids = lake.read("f_trips").select("trip_id")
     assert ids.distinct().count() == ids.count()
 
@@ -163,7 +163,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     raw = jobs.landing(spark, f"{data_dir}/sf0.01").raw
     one = build_star(build_silver(build_bronze(raw.coalesce(1))))
     many = build_star(build_silver(build_bronze(raw.repartition(13))))
-    assert_same_rows(reports.trips_by_time(one).collect(), reports.trips_by_time(many).collect())
+    assert_same_rows(reports.trips_by_time(one.f_trips).collect(), reports.trips_by_time(many.f_trips).collect())
     assert_same_rows(one.d_time.collect(), many.d_time.collect())
 
 

@@ -15,6 +15,7 @@ ALL_JOBS = [
     "vendor_orphan_trips", "landed_file_validation", "bronze_run_diff", "numeric_parse_failures", "time_format_mix",
     "trips_by_time", "trips_by_vendor", "hourly_distribution", "payment_distribution", "payment_distribution_grouped",
     "vendor_market_share", "weekday_distribution", "distance_vs_value", "daily_trips", "vendor_payment_mix", "pickup_grid_density", "file_landing_delay",
+    "rate_code_mix", "latest_trip_versions", "impossible_trips",
 ]
 
 
@@ -54,13 +55,19 @@ def test_distance_report_pushes_range_and_prunes_columns(spark, stored):
     assert "ReadSchema: struct<trip_distance:double,total_amount:double>" in plan
 
 
-def test_time_reports_aggregate_the_fact_before_joining(stored):
-    plan = executed_plan(reports.hourly_distribution(refresh.stored_star(stored)))
-    join = plan.index("Join")
-    assert "HashAggregate(keys=[time_id" in plan[join:]
+def test_time_reports_read_the_fact_once_and_join_nothing(stored):
+    plan = executed_plan(reports.hourly_distribution(stored.read("f_trips")))
+    assert "Join" not in plan and plan.count("FileScan parquet") == 1
+    assert "HashAggregate(keys=[time_id" in plan
     assert "ReadSchema: struct<time_id:bigint,total_amount:double,trip_duration_minutes:double>" in plan
 
 
+@pytest.mark.parametrize("job", ["file_reconciliation", "payment_distribution", "vendor_payment_mix", "trip_status_counts"])
+def test_raw_trips_are_read_once(spark, data_dir, job):
+    plan = physical_plan(getattr(jobs, job)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_fact_needs_no_lookup_join(spark, data_dir):
     plan = physical_plan(build_fact(jobs.silver_rows(spark, f"{data_dir}/sf0.001")))
     assert "Join" not in plan

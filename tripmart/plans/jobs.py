@@ -38,8 +38,13 @@ def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     return silver_plan.build_silver(bronze_rows(spark, folder))
 
 
+def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip fact over silver rows, computed lazily."""
+    return gold.build_fact(silver_rows(spark, folder))
+
+
 def star_tables(spark: SparkSession, folder: str) -> Star:
-    """The star schema over silver rows, computed lazily: a report reads only the columns and dimensions that it needs."""
+    """The star schema over silver rows, computed lazily."""
     return gold.build_star(silver_rows(spark, folder))
 
 
@@ -106,9 +111,18 @@ def typed_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Replaces ``silver_trips`` (and ``rejected_trips``) and returns the stored silver rows."""
-    stored, _ = refresh.write_silver(Lake(spark), bronze_rows(spark, folder))
-    return stored
+    """Replaces ``silver_trips``, ``rejected_trips`` and ``cleaning_stats``, and returns the stored silver rows."""
+    return refresh.write_silver(Lake(spark), bronze_rows(spark, folder))
+
+
+def latest_trip_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips, each only from the file that delivered it last."""
+    return silver_plan.latest_trip_versions(silver_rows(spark, folder), landing(spark, folder).manifest)
+
+
+def impossible_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips that took no time, or were metered shorter than the straight line between their positions."""
+    return quality.impossible_trips(silver_rows(spark, folder))
 
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +174,7 @@ def off_month_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_file_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair of files: trips delivered in both."""
-    return quality.cross_file_repeats(silver_rows(spark, folder))
+    return quality.cross_file_repeats(silver_plan.passing_trips(bronze_rows(spark, folder)))
 
 
 def coordinate_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,12 +207,12 @@ def dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Replaces ``f_trips`` and returns the stored fact, whose ``trip_id`` values are then fixed."""
-    return Lake(spark).overwrite(gold.build_fact(silver_rows(spark, folder)), "f_trips")
+    return Lake(spark).overwrite(trip_fact(spark, folder), "f_trips")
 
 
 def conform_gold_types(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact cast to its declared types."""
-    return gold.conform_gold_types(gold.build_fact(silver_rows(spark, folder)))
+    return gold.conform_gold_types(trip_fact(spark, folder))
 
 
 def gold_star_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +236,7 @@ def reconcile_silver_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Six counts of suspicious fact rows that remain after cleaning."""
-    return quality.audit_outliers(gold.build_fact(silver_rows(spark, folder)))
+    return quality.audit_outliers(trip_fact(spark, folder))
 
 
 def audit_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,55 +254,60 @@ def vendor_orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean distance, revenue and duration by pickup year, month, hour and weekend flag."""
-    return reports.trips_by_time(star_tables(spark, folder))
+    return reports.trips_by_time(trip_fact(spark, folder))
 
 
 def trips_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean distance, revenue and duration by vendor name."""
-    return reports.trips_by_vendor(star_tables(spark, folder))
+    return reports.trips_by_vendor(trip_fact(spark, folder))
 
 
 def hourly_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean revenue and mean duration per pickup hour."""
-    return reports.hourly_distribution(star_tables(spark, folder))
+    return reports.hourly_distribution(trip_fact(spark, folder))
 
 
 def payment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per payment name with their exact share and mean amount."""
-    return reports.payment_distribution(star_tables(spark, folder))
+    return reports.payment_distribution(trip_fact(spark, folder))
 
 
 def payment_distribution_grouped(spark: SparkSession, folder: str) -> DataFrame:
     """The payment report with rare payment names folded into 'Others'."""
-    return reports.payment_distribution_grouped(star_tables(spark, folder))
+    return reports.payment_distribution_grouped(trip_fact(spark, folder))
 
 
 def vendor_market_share(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and means per vendor name, for the vendor share chart."""
-    return reports.vendor_market_share(star_tables(spark, folder))
+    return reports.vendor_market_share(trip_fact(spark, folder))
 
 
 def weekday_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean revenue and mean duration per pickup weekday (Portuguese labels)."""
-    return reports.weekday_distribution(star_tables(spark, folder))
+    return reports.weekday_distribution(trip_fact(spark, folder))
 
 
 def daily_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean distance and mean revenue per pickup date."""
-    return reports.daily_trips(star_tables(spark, folder))
+    return reports.daily_trips(trip_fact(spark, folder))
 
 
 def vendor_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per vendor and payment name with the pair's share of the vendor's trips."""
-    return reports.vendor_payment_mix(star_tables(spark, folder))
+    return reports.vendor_payment_mix(trip_fact(spark, folder))
+
+
+def rate_code_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean fare and mean distance per rate code and pickup month."""
+    return reports.rate_code_mix(silver_rows(spark, folder))
 
 
 def pickup_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean amount per pickup grid cell of 0.01 degree."""
-    return reports.pickup_grid_density(gold.build_fact(silver_rows(spark, folder)))
+    return reports.pickup_grid_density(trip_fact(spark, folder))
 
 
 def distance_vs_value(spark: SparkSession, folder: str) -> DataFrame:
     """Mean amount and mean price per distance unit for distance bins from 1 to 50."""
-    return reports.distance_vs_value(gold.build_fact(silver_rows(spark, folder)))
+    return reports.distance_vs_value(trip_fact(spark, folder))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import rules
@@ -21,6 +21,7 @@ from tripmart.operators.metrics import tagged_counts, top_k, unpivot_row
 from tripmart.plans.gold import Star
 
 _SEP = "/"
+EARTH_RADIUS_MILES = 3958.8
 
 
 # ---------------------------------------------------------------- reconciliation
@@ -178,16 +179,17 @@ def off_month_trips(silver: DataFrame) -> DataFrame:
     )
 
 
-def cross_file_repeats(silver: DataFrame) -> DataFrame:
+def cross_file_repeats(trips: DataFrame) -> DataFrame:
     """For each pair of files, the number of distinct trips delivered in both.
 
-    Trips are grouped on every column but the lineage; each trip keeps the
+    ``trips`` may hold repeats, since a set of files ignores them. Trips are
+    grouped on every column but the lineage; each trip keeps the
     sorted set of its files (at most the number of files). Trips with the same
     file set are counted together, and only then is each distinct file set
     expanded into its file pairs, so no pairs of rows are ever formed.
     """
-    trip_cols = [c for c in silver.columns if c not in rules.LINEAGE_COLUMNS]
-    per_trip = silver.groupBy(*trip_cols).agg(F.array_sort(F.collect_set("source_file")).alias("files"))
+    trip_cols = [c for c in trips.columns if c not in rules.LINEAGE_COLUMNS]
+    per_trip = trips.groupBy(*trip_cols).agg(F.array_sort(F.collect_set("source_file")).alias("files"))
     per_set = per_trip.filter(F.size("files") > 1).groupBy("files").agg(F.count(F.lit(1)).alias("trips"))
     pairs = per_set.select(
         F.explode(
@@ -305,6 +307,31 @@ def file_landing_delay(manifest: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def _degrees(name: str, most: int) -> Column:
+    """A coordinate in radians; NULL when it is no plain number, zero or out of range."""
+    value = F.when(is_plain_number(F.col(name)), F.col(name).try_cast("double"))
+    return F.when((value != 0) & (F.abs(value) <= most), F.radians(value))
+
+
+def impossible_trips(silver: DataFrame) -> DataFrame:
+    """Trips that took no time, or were metered shorter than the great circle between their positions.
+
+    The distance is NULL, and proves nothing, when a coordinate is missing.
+    """
+    lat_a, lat_b = _degrees("pickup_latitude", 90), _degrees("dropoff_latitude", 90)
+    lon_a, lon_b = _degrees("pickup_longitude", 180), _degrees("dropoff_longitude", 180)
+    square = lambda c: c * c
+    # Every term is the same when both positions change places.
+    part = square(F.sin((lat_a - lat_b) / 2)) + (F.cos(lat_a) * F.cos(lat_b)) * square(F.sin((lon_a - lon_b) / 2))
+    # LEAST ignores NULLs, so the square root is capped by a condition.
+    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.when(part > 1, F.lit(1.0)).otherwise(F.sqrt(part)))
+    return silver.select(
+        "source_file", "VendorID", *rules.TIMESTAMP_COLUMNS,
+        "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "trip_distance",
+        miles.alias("straight_miles"), (F.col(rules.DROPOFF) <= F.col(rules.PICKUP)).alias("no_time"),
+    ).withColumn("too_short", F.coalesce(F.col("straight_miles") > F.col("trip_distance"), F.lit(False))).where("no_time OR too_short")
+
+
 def amount_consistency(silver: DataFrame) -> DataFrame:
     """Per file: silver trips, trips whose total differs from its components by a cent or more, largest gap.
 

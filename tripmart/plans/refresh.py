@@ -26,6 +26,7 @@ from tripmart.sources.landing import Landing
 BRONZE_TABLE = "bronze_trips"
 SILVER_TABLE = "silver_trips"
 REJECTED_TABLE = "rejected_trips"
+STATS_TABLE = "cleaning_stats"
 GOLD_TABLES = ("d_time", "d_vendor", "d_payment_type", "f_trips")
 
 
@@ -53,11 +54,12 @@ def stored_bronze(lake: Lake) -> DataFrame:
     return lake.read(BRONZE_TABLE).select(*rules.BRONZE_COLUMNS)
 
 
-def write_silver(lake: Lake, bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replaces ``silver_trips`` and ``rejected_trips``; returns the stored silver and its cleaning stats."""
+def write_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Replaces ``silver_trips``, ``rejected_trips`` and the row counts in ``cleaning_stats``; returns the stored silver."""
     silver = lake.overwrite(build_silver(bronze), SILVER_TABLE)
     lake.overwrite(rejected_trips(bronze), REJECTED_TABLE)
-    return silver, cleaning_stats(bronze, silver)
+    lake.overwrite(cleaning_stats(bronze, silver), STATS_TABLE)
+    return silver
 
 
 def stored_silver(lake: Lake) -> DataFrame:

@@ -1,90 +1,90 @@
-"""Analysis reports over the star schema.
-
-Every report that joins the fact to a dimension first reduces the fact to one
-row per key with mergeable partial sums, then joins that to the dimension and
-rolls up. The join therefore never sees more rows than the dimension has keys,
-and a hot key (a meter's fallback pickup second, a dominant vendor) is
-collapsed on the map side before any shuffle. Means are exact sums over exact
-counts, left unrounded.
+"""Analysis reports over the trip fact and over silver trips.
+
+A report first reduces the fact to one row per key with mergeable partial sums.
+Calendar parts and names are then computed on those few rows: every key of the
+fact determines its dimension row, so no join and no second read is needed. A
+hot key (a meter's fallback pickup second, a dominant vendor) is collapsed on
+the map side before any shuffle. Means are exact sums over exact counts, left
+unrounded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart import rules
+from tripmart.functions.calendar import calendar_parts, year_month
 from tripmart.functions.labels import collapse, decode
 from tripmart.functions.numeric import exact_percentage, to_decimal
-from tripmart.functions.parsing import is_plain_number
+from tripmart.functions.parsing import is_plain_number, numeric_value
 from tripmart.operators.metrics import partial_sums, rollup_means
-from tripmart.plans.gold import Star
 
 TRIP_MEANS = {"avg_distance": "trip_distance", "avg_revenue": "total_amount", "avg_duration": "trip_duration_minutes"}
 HOUR_MEANS = {"avg_revenue": "total_amount", "avg_duration": "trip_duration_minutes"}
 
 
-def _through_time(star: Star, keys: list[str], count_name: str, means: dict[str, str]) -> DataFrame:
-    per_second = partial_sums(star.f_trips, ["time_id"], sorted(set(means.values())))
-    joined = per_second.join(star.d_time.select("time_id", *keys), on="time_id", how="inner")
-    return rollup_means(joined, keys, count_name, means)
+def _by_calendar(fact: DataFrame, keys: list[str], count_name: str, means: dict[str, str]) -> DataFrame:
+    per_second = partial_sums(fact, ["time_id"], sorted(set(means.values()))).where("time_id IS NOT NULL")
+    parts = calendar_parts(F.timestamp_seconds("time_id"))
+    return rollup_means(per_second, [parts[key].alias(key) for key in keys], count_name, means)
 
 
-def trips_by_time(star: Star) -> DataFrame:
+def _vendor_name() -> Column:
+    return decode(numeric_value(F.col("vendor_id")), rules.VENDOR_NAMES, rules.VENDOR_DEFAULT)
+
+
+def _payment_name() -> Column:
+    return decode(F.col("payment_type_id"), rules.PAYMENT_NAMES, rules.PAYMENT_DEFAULT)
+
+
+def trips_by_time(fact: DataFrame) -> DataFrame:
     """Trips by pickup year, month, hour and weekend flag, with mean distance, revenue and duration."""
-    out = _through_time(star, ["year", "month", "hour", "is_weekend"], "total_trips", TRIP_MEANS)
+    out = _by_calendar(fact, ["year", "month", "hour", "is_weekend"], "total_trips", TRIP_MEANS)
     return out.orderBy("year", "month", "hour")
 
 
-def hourly_distribution(star: Star) -> DataFrame:
+def hourly_distribution(fact: DataFrame) -> DataFrame:
     """Trips per pickup hour that has trips, with mean revenue and duration, by hour."""
-    return _through_time(star, ["hour"], "trip_count", HOUR_MEANS).orderBy("hour")
+    return _by_calendar(fact, ["hour"], "trip_count", HOUR_MEANS).orderBy("hour")
 
 
-def weekday_distribution(star: Star) -> DataFrame:
+def weekday_distribution(fact: DataFrame) -> DataFrame:
     """Trips per pickup day of week (Portuguese labels), with mean revenue and duration, Sunday first."""
-    out = _through_time(star, ["day_of_week"], "trip_count", HOUR_MEANS)
+    out = _by_calendar(fact, ["day_of_week"], "trip_count", HOUR_MEANS)
     return out.orderBy("day_of_week").select(
         decode(F.col("day_of_week"), rules.WEEKDAY_LABELS, "").alias("weekday"), "trip_count", *HOUR_MEANS
     )
 
 
-def daily_trips(star: Star) -> DataFrame:
+def daily_trips(fact: DataFrame) -> DataFrame:
     """Trips per pickup calendar date with mean distance and revenue, in date order.
 
-    The day-level series behind the monthly views; like them it joins the
-    per-second partial sums of the fact to the time dimension.
+    The day-level series behind the monthly views.
     """
     means = {"avg_distance": "trip_distance", "avg_revenue": "total_amount"}
-    out = _through_time(star, ["year", "month", "day"], "trips", means)
+    out = _by_calendar(fact, ["year", "month", "day"], "trips", means)
     return out.select(
         F.make_date("year", "month", "day").alias("pickup_date"), "trips", *means
     ).orderBy("pickup_date")
 
 
-def vendor_payment_mix(star: Star) -> DataFrame:
+def vendor_payment_mix(fact: DataFrame) -> DataFrame:
     """Trips per vendor name and payment name, with the pair's exact share of the vendor's trips.
 
-    The fact is counted per (vendor code, payment code) pair first, so both
-    dimension joins see one row per pair; NULL vendors drop out as in the
-    vendor report.
+    The fact is counted per (vendor code, payment code) pair first, and the
+    vendor totals are taken over those few rows. NULL vendors drop out as in
+    the vendor report.
     """
-    per_pair = star.f_trips.groupBy("vendor_id", "payment_type_id").agg(F.count(F.lit(1)).alias("n"))
-    named = per_pair.join(star.d_vendor, on="vendor_id", how="inner").join(
-        star.d_payment_type, on="payment_type_id", how="inner"
-    )
-    per_name = named.groupBy("vendor_name", "payment_type_name").agg(F.sum("n").cast("long").alias("trips"))
-    per_vendor = per_name.groupBy("vendor_name").agg(F.sum("trips").alias("vendor_trips"))
-    return (
-        per_name.join(per_vendor, on="vendor_name", how="inner")
-        .select(
-            "vendor_name",
-            "payment_type_name",
-            "trips",
-            exact_percentage(F.col("trips"), F.col("vendor_trips")).alias("share_of_vendor_pct"),
-        )
-        .orderBy("vendor_name", F.col("trips").desc(), "payment_type_name")
+    per_pair = fact.groupBy("vendor_id", "payment_type_id").agg(F.count(F.lit(1)).alias("n"))
+    known = per_pair.where("vendor_id IS NOT NULL AND payment_type_id IS NOT NULL")
+    per_name = known.groupBy(_vendor_name().alias("vendor_name"), _payment_name().alias("payment_type_name")).agg(
+        F.sum("n").cast("long").alias("trips")
     )
+    of_vendor = F.sum("trips").over(Window.partitionBy("vendor_name"))
+    return per_name.select(
+        "vendor_name", "payment_type_name", "trips", exact_percentage(F.col("trips"), of_vendor).alias("share_of_vendor_pct")
+    ).orderBy("vendor_name", F.col("trips").desc(), "payment_type_name")
 
 
 def pickup_grid_density(fact: DataFrame, decimals: int = 2) -> DataFrame:
@@ -110,45 +110,46 @@ def pickup_grid_density(fact: DataFrame, decimals: int = 2) -> DataFrame:
     return cells.orderBy(F.col("trips").desc(), "cell_lat", "cell_lon")
 
 
-def _by_vendor(star: Star, count_name: str) -> DataFrame:
-    per_vendor = partial_sums(star.f_trips, ["vendor_id"], sorted(set(TRIP_MEANS.values())))
-    joined = per_vendor.join(star.d_vendor, on="vendor_id", how="inner")
-    out = rollup_means(joined, ["vendor_name"], count_name, TRIP_MEANS)
+def _by_vendor(fact: DataFrame, count_name: str) -> DataFrame:
+    per_vendor = partial_sums(fact, ["vendor_id"], sorted(set(TRIP_MEANS.values()))).where("vendor_id IS NOT NULL")
+    out = rollup_means(per_vendor, [_vendor_name().alias("vendor_name")], count_name, TRIP_MEANS)
     return out.orderBy(F.col(count_name).desc(), F.col("vendor_name"))
 
 
-def trips_by_vendor(star: Star) -> DataFrame:
+def trips_by_vendor(fact: DataFrame) -> DataFrame:
     """Trips by vendor name (codes sharing a name merge; NULL vendors drop out), by count descending."""
-    return _by_vendor(star, "total_trips")
+    return _by_vendor(fact, "total_trips")
 
 
-def vendor_market_share(star: Star) -> DataFrame:
+def vendor_market_share(fact: DataFrame) -> DataFrame:
     """The vendor report with the count named ``trip_count``, for the share chart."""
-    return _by_vendor(star, "trip_count")
+    return _by_vendor(fact, "trip_count")
 
 
-def _payments(star: Star, grouped: bool) -> DataFrame:
-    per_code = partial_sums(star.f_trips, ["payment_type_id"], ["total_amount"])
-    # Share of every fact row, orphans included: an uncorrelated scalar subquery over the per-code counts.
-    total = per_code.select(F.sum("n")).scalar()
-    named = per_code.join(star.d_payment_type, on="payment_type_id", how="inner")
-    name = F.col("payment_type_name")
+def _payments(fact: DataFrame, grouped: bool) -> DataFrame:
+    per_code = partial_sums(fact, ["payment_type_id"], ["total_amount"])
+    name = _payment_name()
     if grouped:
         name = collapse(name, rules.RARE_PAYMENTS, rules.RARE_PAYMENTS_LABEL)
-    out = rollup_means(named, [name.alias("payment_type_name")], "trip_count", {"avg_amount": "total_amount"})
-    return out.select(
-        "payment_type_name", "trip_count", exact_percentage(F.col("trip_count"), total).alias("percentage"), "avg_amount"
-    ).orderBy(F.col("trip_count").desc(), F.col("payment_type_name"))
+    name = F.when(F.col("payment_type_id").isNotNull(), name)
+    out = rollup_means(per_code, [name.alias("payment_type_name")], "trip_count", {"avg_amount": "total_amount"})
+    # A share is of all trips, so those without a code count before they drop out.
+    share = exact_percentage(F.col("trip_count"), F.sum("trip_count").over(Window.partitionBy()))
+    return (
+        out.select("payment_type_name", "trip_count", share.alias("percentage"), "avg_amount")
+        .where("payment_type_name IS NOT NULL")
+        .orderBy(F.col("trip_count").desc(), F.col("payment_type_name"))
+    )
 
 
-def payment_distribution(star: Star) -> DataFrame:
+def payment_distribution(fact: DataFrame) -> DataFrame:
     """Trips per payment name with their exact share of all fact rows and mean amount."""
-    return _payments(star, grouped=False)
+    return _payments(fact, grouped=False)
 
 
-def payment_distribution_grouped(star: Star) -> DataFrame:
+def payment_distribution_grouped(fact: DataFrame) -> DataFrame:
     """The payment report with 'No charge', 'Dispute' and 'Unknown' folded into 'Others'."""
-    return _payments(star, grouped=True)
+    return _payments(fact, grouped=True)
 
 
 def distance_vs_value(
@@ -175,10 +176,17 @@ def distance_vs_value(
 def trip_status_counts(silver: DataFrame) -> DataFrame:
     """Silver trips per status class with their exact share of all silver trips."""
     per_status = silver.groupBy("trip_status").agg(F.count(F.lit(1)).alias("trips"))
-    total = per_status.select(F.sum("trips")).scalar()
+    total = F.sum("trips").over(Window.partitionBy())
     return per_status.select("trip_status", "trips", exact_percentage(F.col("trips"), total).alias("share_pct"))
 
 
+def rate_code_mix(silver: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean distance per rate code and pickup month ('yyyy-MM')."""
+    return silver.groupBy(F.col("RatecodeID").alias("rate_code"), year_month(F.col(rules.PICKUP)).alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"), F.avg("trip_distance").alias("avg_distance")
+    )
+
+
 # Spark SQL of the two published views, computed from the stored tables when read.
 # ``{db}`` is replaced by the database name.
 TRIPS_BY_TIME_VIEW = """

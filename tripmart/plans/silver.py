@@ -40,6 +40,31 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     return clean_typed(type_trips(bronze))
 
 
+def passing_trips(bronze: DataFrame) -> DataFrame:
+    """Typed trips that pass the quality filters, repeats kept."""
+    return filter_rules(type_trips(bronze), rules.TIME_RULES, rules.RANGE_RULES)
+
+
+def latest_trip_versions(silver: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Silver trips, each only from the file that delivered it last.
+
+    Vendor, both times and all coordinates identify a trip; NULL equals NULL.
+    Of files landed at the same time, the one whose path sorts last counts. All
+    of a trip's rows in that file stay. First and last file are aggregated per
+    trip, so only the trips found in several files take part in the join.
+    """
+    names = ["VendorID", *rules.TIMESTAMP_COLUMNS, *rules.COORDINATE_COLUMNS]
+    delivery = F.struct("landed_at", "source_file")
+    landed = silver.select(*names, "source_file").join(manifest.select("source_file", "landed_at"), "source_file", "left")
+    files = landed.groupBy(*[F.col(c).alias(f"_{c}") for c in names]).agg(
+        F.min(delivery).alias("_former"), F.max(delivery).alias("_last")
+    )
+    redelivered = files.where("_former.source_file <> _last.source_file").drop("_former")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
+    latest = F.col("_last").isNull() | (F.col("source_file") == F.col("_last.source_file"))
+    return silver.join(redelivered, same, "left").where(latest).select(*silver.columns)
+
+
 def _typed_value(name: str) -> Column:
     if name in rules.NUMERIC_COLUMNS:
         return parse_number(F.col(name))
@@ -65,30 +90,21 @@ def rejected_trips(bronze: DataFrame) -> DataFrame:
 def file_reconciliation(bronze: DataFrame) -> DataFrame:
     """Per source file: bronze rows, rejections by rule, duplicates removed and silver rows.
 
-    One dedup shuffle with multiplicity (rows passing the rules grouped on every
-    column, counting copies) and one small per-file aggregate; the silver rows
-    are the groups, the duplicates the extra copies.
+    Rows are grouped on every column, counting copies, in one pass over the
+    input. Of rejected rows only file and reason are kept, so they collapse
+    before the shuffle; the other groups are the silver rows, and their extra
+    copies the duplicates.
     """
     typed = type_trips(bronze).withColumn("_reason", first_failed_rule(rules.TIME_RULES, rules.RANGE_RULES))
-    rejected = typed.filter(F.col("_reason").isNotNull()).select(
-        "source_file", "_reason", F.lit(0).cast("long").alias("_copies"), F.lit(0).cast("long").alias("_kept")
-    )
-    passing_cols = [c for c in typed.columns if c != "_reason"]
-    groups = (
-        typed.filter(F.col("_reason").isNull())
-        .groupBy(*passing_cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .select("source_file", F.lit(None).cast("string").alias("_reason"), "_copies", F.lit(1).cast("long").alias("_kept"))
-    )
-    union = rejected.unionByName(groups)
-    reasons = [
-        F.count_if(F.col("_reason") == F.lit(r)).alias(f"rejected_{r}") for r in rules.REJECT_REASONS
-    ]
-    copies = F.coalesce(F.sum("_copies"), F.lit(0)).cast("long")
-    kept = F.coalesce(F.sum("_kept"), F.lit(0)).cast("long")
-    return union.groupBy("source_file").agg(
-        (F.count_if(F.col("_reason").isNotNull()) + copies).alias("bronze_rows"),
-        *reasons,
-        (copies - kept).alias("duplicates_removed"),
-        kept.alias("silver_rows"),
+    passed = F.col("_reason").isNull()
+    values = [F.when(passed, F.col(c)).alias(c) for c in typed.columns if c not in ("source_file", "_reason")]
+    groups = typed.select("source_file", "_reason", *values)
+    groups = groups.groupBy(*groups.columns).agg(F.count(F.lit(1)).alias("_copies")).select("source_file", "_reason", "_copies")
+    total = lambda which, number: F.sum(F.when(which, number).otherwise(F.lit(0))).cast("long")
+    copies = F.col("_copies")
+    return groups.groupBy("source_file").agg(
+        F.sum(copies).cast("long").alias("bronze_rows"),
+        *[total(F.col("_reason").eqNullSafe(F.lit(r)), copies).alias(f"rejected_{r}") for r in rules.REJECT_REASONS],
+        total(passed, copies - 1).alias("duplicates_removed"),
+        total(passed, F.lit(1)).alias("silver_rows"),
     )
