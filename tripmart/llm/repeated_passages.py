@@ -27,6 +27,7 @@ from tripmart.llm.utf8 import text_bytes
 WINDOW = 50
 ANCHOR = 24
 BYTES_AT_ONCE = 2 << 20
+WINDOWS_AT_ONCE = 16 << 10
 # Bytes of text whose anchors one group holds.
 BYTES_PER_GROUP = 64 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -37,7 +38,12 @@ PHRASES = "text_hash long, doc_id long, at long, anchor long, phrase long, bytes
 
 
 def window_anchors(data: np.ndarray) -> np.ndarray:
-    """The least hash of an anchor-sized string in each window of the data."""
+    """The least hash of an anchor-sized string in each window of the data, in parts that a processor's cache holds."""
+    starts = range(0, len(data) - WINDOW + 1, WINDOWS_AT_ONCE)
+    return np.concatenate([least_hashes(data[at : at + WINDOWS_AT_ONCE + WINDOW - 1]) for at in starts])
+
+
+def least_hashes(data: np.ndarray) -> np.ndarray:
     hashed, size = data.astype(np.uint64) + np.uint64(1), 1
     parts = {1: hashed}
     while size < 16:
@@ -85,16 +91,26 @@ def send_anchors(groups: int):
             names = batch["text_hash"].to_numpy()
             for low, high, data, starts in blocks(batch["text"]):
                 anchors, _, text = phrase_starts(data, starts)
-                pairs = np.unique(np.stack([anchors, names[low:high][text].view(np.uint64)], 1), axis=0) if len(anchors) else np.zeros((0, 2), np.uint64)
-                _, place, counts = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
-                known = counts[place] > 1
-                group = (pairs[:, 0] >> np.uint64(32)) % np.uint64(groups)
-                first = np.concatenate([[True], pairs[1:, 0] != pairs[:-1, 0]])[: len(pairs)]
-                rows = [(int(g), False, pairs[(group == g) & first], known[(group == g) & first]) for g in np.unique(group)]
-                yield sent([(g, k, np.where(shared, np.uint64(0), p[:, 1]), p[:, 0]) for g, k, p, shared in rows])
+                once = np.zeros(high - low, bool)
+                once[np.unique(names[low:high], return_index=True)[1]] = True
+                anchors, text = anchors[once[text]], text[once[text]]
+                order = np.argsort(anchors, kind="stable")
+                anchors, text = anchors[order], text[order]
+                # The sort keeps the order of texts, so an anchor's rows of one text follow each other.
+                new = np.ones(len(anchors), bool)
+                new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+                anchors, holders = anchors[new], names[low:high][text[new]].view(np.uint64)
+                first = np.ones(len(anchors) + 1, bool)
+                first[1:-1] = anchors[1:] != anchors[:-1]
+                known, first = ~(first[:-1] & first[1:]), first[:-1]
+                group = (anchors >> np.uint64(32)) % np.uint64(groups)
+                chosen = np.flatnonzero(first)
+                chosen = chosen[np.argsort(group[chosen], kind="stable")]
+                parts = np.split(chosen, np.flatnonzero(np.diff(group[chosen])) + 1) if len(chosen) else []
+                yield sent([(int(group[c[0]]), False, np.where(known[c], np.uint64(0), holders[c]), anchors[c]) for c in parts])
                 if known.any():
                     # These need no answer, so any group may carry them.
-                    yield sent([(int(pairs[0, 0] % np.uint64(groups)), True, pairs[known, 1], pairs[known, 0])])
+                    yield sent([(int(anchors[0] % np.uint64(groups)), True, holders[known], anchors[known])])
 
     return send
 
