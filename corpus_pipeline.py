@@ -15,10 +15,17 @@ from tripmart.llm.staging import stage
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in which no language can be told: those without text or without a letter."""
+    """Drops documents without text or without a letter, and names the language of those that have no label.
+
+    The languages are learned from the labelled documents. If there are none,
+    no language can be told: the same documents stay, without a label.
+    """
     model = language_id.train_language_model(documents, "text", "lang", "doc_id")
+    if not model.languages:
+        return documents.where(language_id.has_letter(F.col("text")))
     found = documents.withColumn("_found", language_id.language_of(model, F.col("text")))
-    return found.where(F.col("_found.lang") != language_id.UNDETERMINED).drop("_found")
+    known = found.where(F.col("_found.lang") != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

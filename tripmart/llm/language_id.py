@@ -96,6 +96,11 @@ def fit(texts: list[str], languages: list[str], landmarks_per_language: int = 60
     return LanguageModel(names, columns, (marks.T @ solved).astype(np.float32))
 
 
+def lettered(text: np.ndarray) -> bool:
+    """Whether the bytes of a text have a letter of any script."""
+    return bool(ASCII_LETTER[text[:4096]].any() or LETTER.search(text.tobytes().decode("utf-8", "replace")))
+
+
 def predict(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; texts without a letter, and null, are undetermined with score 0."""
     data, starts = text_bytes(column)
@@ -108,8 +113,7 @@ def predict(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarr
         values = (grams @ model.weights) / np.sqrt(np.maximum(grams.sum(1, keepdims=True), 1))
         for i in range(len(at) - 1):
             text = own[at[i] - at[0] : at[i + 1] - at[0]]
-            lettered = ASCII_LETTER[text[:4096]].any() or LETTER.search(text.tobytes().decode("utf-8", "replace"))
-            if not lettered or not model.languages:
+            if not model.languages or not lettered(text):
                 found.append(UNDETERMINED)
                 continue
             best = int(values[i].argmax())
@@ -135,3 +139,14 @@ def language_of(model: LanguageModel, text: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return identify.asNondeterministic()(text)
+
+
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, as ``language_of`` asks for; null has none."""
+
+    @F.arrow_udf("boolean")
+    def check(column: pa.Array) -> pa.Array:
+        data, starts = text_bytes(column)
+        return pa.array([lettered(data[starts[i] : starts[i + 1]]) for i in range(len(column))], pa.bool_())
+
+    return check(text)
