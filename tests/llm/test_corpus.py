@@ -1,8 +1,12 @@
 """Operators that compare documents with one another or with other tables."""
 
 import hashlib
+import os
 import random
 
+import numpy as np
+import pytest
+
 from tests.llm.helpers import documents, prose
 from tripmart.llm import decontamination, packing, repeated_passages, similarity_join, web_archives
 from tripmart.llm.components import connected_components
@@ -99,6 +103,17 @@ def test_pieces_are_cut_from_the_end():
     assert [p[:3] for p in packing.cut(b"\0" * 4 * 4, 2)] == [(0, 0, 2), (1, 2, 2)]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary's files")
+def test_ids_are_those_of_the_vocabulary():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    # Made-up texts with the vocabulary's added token.
+    texts = ["<|endoftext|>", "one  <|endoftext|>  two\n<|endoftext|><|endoftext|>three", "a <|endoftext|> b", "x<|endoftext|", prose(1, 50), ""]
+    plain = tokenizers.Tokenizer.from_file(f"{path}.json")
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordTokenizer(f"{path}.tiktoken").encode(texts)]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def left_after_removal(texts):
     """Plain form of the rule: windows of 50 bytes that start in an earlier text."""
     seen, out = set(), []

@@ -22,6 +22,8 @@ from tripmart.llm.staging import stage
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
+# The token that the vocabulary has besides its merged bytes; its id follows theirs.
+ADDED_TOKEN = "<|endoftext|>"
 PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
 # Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
@@ -34,7 +36,8 @@ class WordTokenizer:
 
     The vocabulary's rules never join characters across a space that follows a
     visible character, so a word with the space before it has the same ids in
-    every text. Texts with other white space around their spaces are encoded whole.
+    every text. Texts with other white space around their spaces are encoded whole,
+    and so are those that contain the vocabulary's added token, which has an id of its own.
     """
 
     def __init__(self, path: str):
@@ -42,7 +45,7 @@ class WordTokenizer:
 
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={ADDED_TOKEN: max(ranks.values()) + 1})
         self.known: dict[str, bytes | None] = {}
 
     def encode_whole(self, text: str) -> bytes:
@@ -58,6 +61,9 @@ class WordTokenizer:
             self.known.clear()
         out = []
         for text in texts:
+            if ADDED_TOKEN in text:
+                out.append(np.array(self.tokenizer.encode(text, allowed_special={ADDED_TOKEN}), "<u4").tobytes())
+                continue
             first, *words = text.split(" ")
             known = self.known
             new = [w for w in set(words) if w not in known]
