@@ -5,8 +5,13 @@ addresses and dates are found by pattern and checked (card checksum, address
 ranges, calendar). Each is replaced by another value of the same format, made
 by a keyed Feistel network. That is a permutation: with one key, equal values
 get equal pseudonyms in every document, and different values stay different.
-Only IPv4
-addresses may change their length.
+Only IPv4 addresses, and dates written without leading zeros, may change their
+length.
+
+Phone numbers are found in North American form, with or without separators, and
+in international form, from "+" on. Other countries' numbers without their
+country code aren't found. Dates are found as 1984-02-29, 29.2.1984, 2/29/1984
+and 29/2/1984, also with leading zeros, but not with two-digit years or names of months.
 
 Built from Spark's own functions only. The key is a literal of the query plan,
 so keep plans and event logs of such jobs as private as the key.
@@ -19,20 +24,29 @@ from pyspark.sql import Column, DataFrame, functions as F
 ROUNDS = 8
 
 EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
-PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+# Without separators, only area codes and exchanges that can exist count, which leaves out times in seconds,
+# and digits within words and hexadecimal numbers don't.
+PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?:\+1[ .-]?|(?<!\w)(?:1[ -]?)?)[2-9]\d{2}[2-9]\d{6}(?!\w)"
+COUNTRY = r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2}"
+# Signed decimals, such as positions on a map, aren't phone numbers.
+INTERNATIONAL = rf"\+(?!\d+\.\d+(?!\.?\d))(?:{COUNTRY})(?:[ .-]?\(\d{{1,4}}\))?(?:[ ./-]?\d){{6,12}}"
 SOCIAL_SECURITY = r"\d{3}-\d{2}-\d{4}"
 CARD = r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-DATE = r"\d{4}-\d{2}-\d{2}"
+DATE = r"\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}"
 # An e-mail address starts where no other character of one precedes; numbers aren't part of longer numbers.
 ANY = (
     rf"(?<![A-Za-z0-9._%+-]){EMAIL}"
-    rf"|(?<![\d.])(?=[\d(+])(?:{PHONE}|{SOCIAL_SECURITY}|{ADDRESS}|{DATE}|{CARD})(?!\d|\.\d)"
+    rf"|(?<![\d.])(?=[\d(+])(?:{PHONE}|{INTERNATIONAL}|{SOCIAL_SECURITY}|{ADDRESS}|{DATE}|{CARD})(?!\d|\.\d)"
 )
 
 # The dates that stay dates: 1900 to 2099 has 17 * 4297 days.
 FIRST_DATE = "1900-01-01"
 DATE_SIDES = (17, 4297)
+# A date is read by the first layout that fits it.
+LAYOUTS = ("yyyy-MM-dd", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy")
+# More steps than any date needs to come to another one on its side of the twelfth.
+MOST_STEPS = 200
 
 
 def keyed_number(key: str, *parts: Column) -> Column:
@@ -99,6 +113,30 @@ def with_digits(shape: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(shape, ""), lambda char, i: F.when(char.rlike("[0-9]"), digits.substr(counted(i), F.lit(1))).otherwise(char)), "")
 
 
+def permute_date(key: str, value: Column) -> Column:
+    """Permutes the dates of each layout; null for what isn't a date from 1900 to 2099.
+
+    With slashes, days up to the twelfth could be months. They stay up to the
+    twelfth, and later days stay later: the pseudonym can be read in the same
+    ways as the date, and no two dates get the same one. For this, the
+    permutation is repeated until it comes to such a day.
+    """
+    first = F.lit(FIRST_DATE).cast("date")
+    left, right = DATE_SIDES
+    read = {layout: F.try_to_date(value, layout) for layout in LAYOUTS}
+    day = F.datediff(F.coalesce(*read.values()), first).cast("long")
+    early = lambda x: F.dayofmonth(F.date_add(first, x.cast("int"))) <= 12
+
+    def step(at: Column) -> Column:
+        moved = permute_pair(key, "date", F.floor(at / right), at % right, left, right)
+        return F.transform(F.array(moved), lambda p: p["a"] * right + p["b"])[0]
+
+    steps = F.sequence(F.lit(1), F.when(value.contains("/"), MOST_STEPS).otherwise(1))
+    moved = F.aggregate(steps, day, lambda at, i: F.when((i == 1) | (early(at) != early(day)), step(at)).otherwise(at))
+    written = lambda n: F.coalesce(*[F.when(x.isNotNull(), F.date_format(F.date_add(first, n.cast("int")), layout)) for layout, x in read.items()])
+    return F.when(day.between(0, left * right - 1), F.transform(F.array(moved), written)[0])
+
+
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one found value; a value that fails its check stays as it is."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -110,6 +148,10 @@ def pseudonym(key: str, value: Column) -> Column:
     country = digits.substr(F.lit(1), F.length(digits) - 10)
     phone = with_digits(value, F.concat(country, permute_digits(key, "phone", F.right(digits, F.lit(10)))))
 
+    code = F.regexp_extract(value, rf"^\+({COUNTRY})", 1)
+    national = permute_digits(key, "phone", digits.substr(F.length(code) + 1, F.length(digits)))
+    international = with_digits(value, F.concat(code, national))
+
     payload = permute_digits(key, "card", digits.substr(F.lit(1), F.length(digits) - 1))
     card = F.transform(F.array(payload), lambda p: with_digits(value, F.concat(p, ((10 - checksum(p, 2) % 10) % 10).cast("string"))))[0]
 
@@ -119,17 +161,13 @@ def pseudonym(key: str, value: Column) -> Column:
     address = F.transform(F.array(pair), lambda p: F.concat_ws(".", *parts(p["a"]), *parts(p["b"])))[0]
     in_range = F.forall(F.split(value, r"\."), lambda x: x.cast("int") < 256)
 
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DATE).cast("date"))
-    left, right = DATE_SIDES
-    moved = permute_pair(key, "date", F.floor(day / right), day % right, left, right)
-    date = F.transform(F.array(moved), lambda p: F.date_add(F.lit(FIRST_DATE).cast("date"), (p["a"] * right + p["b"]).cast("int")).cast("string"))[0]
-
     return (
         F.when(value.contains("@"), email)
-        .when(is_a(DATE), F.when(day.between(0, left * right - 1), date).otherwise(value))
+        .when(is_a(DATE), F.coalesce(permute_date(key, value), value))
         .when(is_a(SOCIAL_SECURITY), with_digits(value, permute_digits(key, "social", digits)))
         .when(is_a(ADDRESS), F.when(in_range, address).otherwise(value))
         .when(is_a(PHONE), phone)
+        .when(is_a(INTERNATIONAL), international)
         .when(checksum(digits, 1) % 10 == 0, card)
         .otherwise(value)
     )
