@@ -73,6 +73,20 @@ def test_benchmark_passages_with_edits(spark):
     assert decontamination.contaminated(rows, "doc_id", "text", items.limit(0), "item_id", "text").collect() == []
 
 
+def test_repetitive_benchmarks_are_searched_in_small_blocks(spark, monkeypatch):
+    sizes, probes_of = [], decontamination.probes_of
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    monkeypatch.setattr(decontamination, "probes_of", lambda items: sizes.append(len(items)) or probes_of(items))
+    rows = [(i, prose(70, 20)) for i in range(9)] + [(20 + i, None) for i in range(9)] + [(40 + i, prose(80 + i, 20)) for i in range(4)]
+    rows += [(60, "too short"), (None, prose(83, 20))]
+    items = spark.createDataFrame(rows, "item_id int, text string")
+    texts = documents(spark, [prose(70, 20), prose(1, 50), prose(83, 20), None, prose(80, 20)])
+    found = decontamination.contaminated(texts, "doc_id", "text", items, "item_id", "text").collect()
+    assert sorted(((r.doc_id, r.item_id) for r in found), key=str) == sorted([(0, i) for i in range(9)] + [(2, 43), (2, None), (4, 40)], key=str)
+    assert {r.doc_id for r in decontamination.without_items(texts, "text", items, "item_id", "text").collect()} == {1, 3}
+    assert max(sizes) <= 2 and sum(sizes) == 10
+
+
 def test_best_fit_places_every_piece_once():
     rng = random.Random(6)
     for length in (10, 64):

@@ -13,15 +13,18 @@ exact edit distance.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tripmart.llm.staging import discard, stage
 from tripmart.llm.utf8 import text_bytes
 
-MATCHES = "array<struct<item:int,edits:int,words:int,word:long>>"
+MATCHES = "array<struct<item:string,edits:int,words:int,word:long>>"
 # Edits allowed for each word of an item.
 MAX_EDITS = 0.2
 RECALL = 0.99
@@ -38,6 +41,8 @@ WORD_BYTES = np.zeros(256, np.uint64)
 WORD_BYTES[48:58] = np.arange(48, 58)
 WORD_BYTES[97:123] = np.arange(97, 123)
 WORD_BYTES[128:] = np.arange(128, 256)
+# The same words as a pattern for lower-case text.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -175,9 +180,9 @@ def search(probes: Probes, words: np.ndarray, starts: np.ndarray) -> list[tuple[
     return [(owner, item, edits, len(probes.words[item]), max(0, begin - int(starts[owner]))) for (owner, item), (edits, begin) in sorted(found.items())]
 
 
-def items_found(text: Column, items: list[str]) -> Column:
-    """For each text the items that it has a passage of; null texts have none."""
-    probes = probes_of(items)
+def items_found(text: Column, items: dict[str, str]) -> Column:
+    """For each text the items (name to text) that it has a passage of, by name; null texts have none."""
+    probes, names = probes_of(list(items.values())), list(items)
 
     @F.arrow_udf(MATCHES)
     def find(column: pa.Array) -> pa.Array:
@@ -188,43 +193,57 @@ def items_found(text: Column, items: list[str]) -> Column:
             high = max(low + 1, int(np.searchsorted(starts, starts[low] + BYTES_AT_ONCE, "right")) - 1)
             words, begins = word_symbols(data[starts[low] : starts[high]], starts[low : high + 1] - starts[low])
             for owner, item, edits, size, word in search(probes, words, begins):
-                rows[low + owner].append({"item": item, "edits": edits, "words": size, "word": word})
+                rows[low + owner].append({"item": names[item], "edits": edits, "words": size, "word": word})
             low = high
-        kind = pa.struct([("item", pa.int32()), ("edits", pa.int32()), ("words", pa.int32()), ("word", pa.int64())])
+        kind = pa.struct([("item", pa.string()), ("edits", pa.int32()), ("words", pa.int32()), ("word", pa.int64())])
         return pa.array(rows, pa.list_(kind))
 
     return find.asNondeterministic()(F.lower(text))
 
 
-def item_blocks(items: DataFrame, key: str, text: str):
-    """The items in blocks of bounded size, so that any number of them can be searched for."""
-    number = math.ceil(items.count() / ITEMS_AT_ONCE)
-    for block in range(number):
-        chosen = items.where(F.pmod(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), F.lit(number)) == block)
-        rows = chosen.select(key, text).collect()
-        yield [r[0] for r in rows], [r[1] for r in rows]
+def digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
+def item_blocks(items: DataFrame, text: str) -> Iterator[dict[str, str]]:
+    """The different texts of all items long enough to be searched for, by digest, in blocks of ``ITEMS_AT_ONCE``; only the last is smaller."""
+    long_enough = F.size(F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD), F.lit(0))) >= MIN_ITEM_WORDS
+    rows = items.where(long_enough).select(digest(text).alias("item"), text).distinct().orderBy("item").toLocalIterator()
+    while block := {r[0]: r[1] for r in islice(rows, ITEMS_AT_ONCE)}:
+        yield block
 
 
 def contaminated(documents: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
     """A row for each document and benchmark item of which it has a passage: the edits, the item's words and the passage's first word.
 
     Repeated documents give repeated rows, and without items the result is empty.
+    What a full block finds is stored at once, so that the driver needn't hold several.
     """
+
+    def matches(rows: DataFrame, block: dict[str, str]) -> DataFrame:
+        return rows.select(F.col(key).alias("doc_id"), F.explode(items_found(F.col(text), block)).alias("m")).select("doc_id", "m.*")
+
     out = None
-    id_type = items.schema[item_key].dataType.simpleString()
-    for ids, texts in item_blocks(items, item_key, item_text):
-        found = documents.select(F.col(key).alias("doc_id"), F.explode(items_found(F.col(text), texts)).alias("m"))
-        names = F.from_json(F.lit("[" + ",".join("null" if i is None else f'"{i}"' for i in ids) + "]"), "array<string>")
-        part = found.select("doc_id", F.get(names, F.col("m.item")).cast(id_type).alias("item_id"), "m.edits", "m.words", "m.word")
+    for block in item_blocks(items, item_text):
+        part = matches(documents, block)
+        if len(block) == ITEMS_AT_ONCE:
+            part = stage(part, "benchmark-matches")
         out = part if out is None else out.unionByName(part)
     if out is None:
-        return documents.limit(0).select(F.col(key).alias("doc_id"), *[F.lit(None).cast(t).alias(n) for n, t in (("item_id", id_type), ("edits", "int"), ("words", "int"), ("word", "long"))])
-    return out
+        out = matches(documents.limit(0), {})
+    names = items.select(digest(item_text).alias("item"), F.col(item_key).alias("item_id"))
+    return out.join(names, "item").select("doc_id", "item_id", "edits", "words", "word")
 
 
 def without_items(documents: DataFrame, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
     """The documents that have no passage of any item; the others are left out whole."""
-    for _, texts in item_blocks(items, item_key, item_text):
-        marked = documents.withColumn("_found", items_found(F.col(text), texts))
+    stored = None
+    for block in item_blocks(items, item_text):
+        marked = documents.withColumn("_found", items_found(F.col(text), block))
         documents = marked.where(F.size("_found") == 0).drop("_found")
+        if len(block) == ITEMS_AT_ONCE:
+            former, stored = stored, stage(documents, "clean-documents")
+            documents = stored
+            if former is not None:
+                discard(former)
     return documents
