@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripmart.llm import decontamination, language_id, packing, pseudonyms, quality_classifier, repeated_passages, secret_scan, similarity_join
+from tripmart.llm import collocations, decontamination, language_id, packing, pseudonyms, quality_classifier, repeated_passages, secret_scan, similarity_join
 from tripmart.llm import quality_rules as quality_rules_by_host
 
 
@@ -92,3 +92,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that stand in an earlier document are removed."""
     return repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), "doc_id", "text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of two to four words in each language."""
+    return collocations.collocations(table(spark, folder, "documents"), "text", "lang")
