@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tripmart.llm.staging import discard, stage
 from tripmart.llm.utf8 import text_bytes
-from tripmart.llm.words import byte_table, chained, counted, shard_of, words_of
+from tripmart.llm.words import bounded, byte_table, chained, counted, shard_of, words_of
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_BYTES = byte_table(b" \t" + PIECE_ENDS)
@@ -44,12 +44,12 @@ def language_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nd
     salts = np.array([int.from_bytes(hashlib.sha256(name.encode()).digest()[:8]) for name in languages.dictionary.to_pylist()] or [0], np.uint64)
     codes = chained(salts[languages.indices.to_numpy(zero_copy_only=False)][text], codes) if len(codes) else codes
     # A piece is told by the text that it lies in and the marks before it.
-    return codes, begin, end, np.cumsum(ENDS_PIECE[data])[begin] + text if len(begin) else begin, text
+    return codes, begin, end, np.cumsum(ENDS_PIECE[data], dtype=np.int32)[begin] + text if len(begin) else begin, text
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of a batch with its language, code and number of occurrences."""
-    for batch in batches:
+    for batch in bounded(batches):
         data, _ = text_bytes(batch["text"])
         codes, begin, end, _, text = language_words(batch)
         distinct, at, counts = counted(codes)
@@ -115,7 +115,7 @@ def count_phrases(texts: DataFrame, size: int, parts: DataFrame, least: int, sha
     table = texts.sparkSession.sparkContext.broadcast(mark_frequent(parts))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             codes, prefix, following, counts = stripes(size, table.value, batch)
             shard = shard_of(codes, shards)
             edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])) if len(shard) else np.zeros(0, np.int64)

@@ -6,10 +6,14 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 from tripmart.llm.decontamination import mixed
+from tripmart.llm.utf8 import text_bytes
 
 BYTES_AT_ONCE = 4 << 20
+# Texts whose words are counted together before they are sent on.
+BYTES_PER_BATCH = 12 << 20
 RADIX = 0x9E3779B97F4A7C55
 
 
@@ -27,15 +31,22 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.array([1] + [base] * length, np.uint64)) for base in (RADIX, pow(RADIX, -1, 1 << 64)))
 
 
-def slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold a few megabytes together, or one longer text."""
+def slices(starts: np.ndarray, size: int = BYTES_AT_ONCE) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that hold up to ``size`` bytes together, or one longer text."""
     first = 0
     while first < len(starts) - 1:
-        last = max(first + 1, int(np.searchsorted(starts, starts[first] + BYTES_AT_ONCE, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + size, "right")) - 1)
         yield first, last
         first = last
 
 
+def bounded(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts hold a bounded number of bytes."""
+    for batch in batches:
+        for first, last in slices(text_bytes(batch[text])[1], BYTES_PER_BATCH):
+            yield batch.slice(first, last - first)
+
+
 def words_of(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code of every word, and where it begins and ends. ``starts`` says where each text starts, and where the last one ends."""
     found = [_words(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], table, starts[a]) for a, b in slices(starts)]
