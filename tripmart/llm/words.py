@@ -11,9 +11,9 @@ import pyarrow as pa
 from tripmart.llm.decontamination import mixed
 from tripmart.llm.utf8 import text_bytes
 
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 # Texts whose words are counted together before they are sent on.
-BYTES_PER_BATCH = 12 << 20
+BYTES_PER_BATCH = 6 << 20
 RADIX = 0x9E3779B97F4A7C55
 
 
@@ -28,7 +28,9 @@ def byte_table(separators: bytes) -> np.ndarray:
 @cache
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the radix, and of its inverse."""
-    return tuple(np.cumprod(np.array([1] + [base] * length, np.uint64)) for base in (RADIX, pow(RADIX, -1, 1 << 64)))
+    bases = np.repeat(np.array([[RADIX], [pow(RADIX, -1, 1 << 64)]], np.uint64), length + 1, axis=1)
+    bases[:, 0] = 1
+    return tuple(np.cumprod(bases, axis=1))
 
 
 def slices(starts: np.ndarray, size: int = BYTES_AT_ONCE) -> Iterator[tuple[int, int]]:
@@ -56,6 +58,8 @@ def words_of(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[n
 
 
 def _words(data: np.ndarray, starts: np.ndarray, table: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     values = table[data]
     inside = values > 0
     edge = np.zeros(len(data) + 1, bool)
@@ -63,7 +67,7 @@ def _words(data: np.ndarray, starts: np.ndarray, table: np.ndarray, offset: int)
     begin = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
     end = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
     # Sizes are rounded up, so that few tables of powers are made.
-    up, down = powers(max(BYTES_AT_ONCE, 1 << len(data).bit_length()))
+    up, down = powers(max(BYTES_AT_ONCE, 1 << (len(data) - 1).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(data)])])
     return mixed((sums[end] - sums[begin]) * down[begin]), begin + offset, end + offset
 
