@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tripmart.llm.staging import discard, stage
 from tripmart.llm.utf8 import text_bytes
-from tripmart.llm.words import bounded, byte_table, chained, counted, shard_of, words_of
+from tripmart.llm.words import bounded, byte_table, chained, counted, dealt, words_of
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_BYTES = byte_table(b" \t" + PIECE_ENDS)
@@ -117,11 +117,9 @@ def count_phrases(texts: DataFrame, size: int, parts: DataFrame, least: int, sha
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             codes, prefix, following, counts = stripes(size, table.value, batch)
-            shard = shard_of(codes, shards)
-            edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])) if len(shard) else np.zeros(0, np.int64)
-            cuts = list(zip(edges, np.append(edges[1:], len(shard)))) if len(edges) else []
-            blobs = [pa.array([column[a:b].tobytes() for a, b in cuts], pa.binary()) for column in (prefix, following, counts.astype(np.uint32))]
-            yield pa.RecordBatch.from_arrays([pa.array(shard[edges].astype(np.int64)), *blobs], ["shard", "prefix", "following", "times"])
+            shard, cuts = dealt(codes, shards)
+            blobs = [pa.array([column[cut].tobytes() for cut in cuts], pa.binary()) for column in (prefix, following, counts.astype(np.uint32))]
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), *blobs], ["shard", "prefix", "following", "times"])
 
     partial = texts.mapInArrow(build, "shard long, prefix binary, following binary, times binary")
     return partial.groupBy("shard").applyInArrow(lambda group: merged(group, least), "code long, prefix long, following long, times long")

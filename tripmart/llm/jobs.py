@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripmart.llm import collocations, decontamination, language_id, packing, pseudonyms, quality_classifier, repeated_passages, secret_scan, similarity_join
+from tripmart.llm import collocations, decontamination, language_id, language_model, packing, pseudonyms, quality_classifier, repeated_passages, secret_scan, similarity_join
 from tripmart.llm import quality_rules as quality_rules_by_host
 
 
@@ -97,3 +97,10 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The best phrases of two to four words in each language."""
     return collocations.collocations(table(spark, folder, "documents"), "text", "lang")
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document, by a model of those that aren't held out (one in seven)."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(table(spark, folder, "documents"), "doc_id", "text", ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -92,3 +92,10 @@ def counted(codes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
 def shard_of(codes: np.ndarray, shards: int) -> np.ndarray:
     """Deals codes to shards of equal ranges, so that sorted codes have sorted shards."""
     return ((codes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
+
+def dealt(codes: np.ndarray, shards: int) -> tuple[list[int], list[slice]]:
+    """The shards that sorted codes fall in, and which codes fall in each."""
+    shard = shard_of(codes, shards)
+    edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])) if len(shard) else np.zeros(0, np.int64)
+    return shard[edges].astype(np.int64).tolist(), [slice(a, b) for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(shard)])]
