@@ -80,6 +80,15 @@ def read_filter(filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits, bytes of the same rank together: most are small, and runs of zeros take little space."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(blob: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each chunk of texts: its distinct words, and its tokens as numbers of these."""
     for batch in bounded(batches):
@@ -89,7 +98,7 @@ def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.insert(words, np.cumsum(lengths - 1), END)
         distinct, index = np.unique(tokens, return_inverse=True)
         rows = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch[name]) for name in ("doc_id", "learned")]
-        blobs = [pa.array([values.tobytes()], pa.binary()) for values in (lengths, distinct, index.astype(np.uint32))]
+        blobs = [pa.array([blob], pa.binary()) for blob in (lengths.tobytes(), distinct.tobytes(), packed(index))]
         yield pa.RecordBatch.from_arrays([*rows, *blobs], ["doc_id", "learned", "lengths", "words", "tokens"])
 
 
@@ -99,7 +108,7 @@ class Chunk:
     def __init__(self, row: dict):
         self.lengths = np.frombuffer(row["lengths"], np.int64)
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32)
+        self.tokens = unpacked(row["tokens"])
         self.learned = np.repeat(np.array(row["learned"], bool), self.lengths)
 
     def grams(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +145,7 @@ def ask(slices: int, to_learn: bool):
                     keys = keys_of(kind, codes)
                     yield pa.RecordBatch.from_pydict({
                         "kind": pa.array([kind] * len(part), pa.int32()), "part": pa.array(part, pa.int64()), "chunk": pa.array([row["chunk"]] * len(part), pa.int64()),
-                        "keys": pa.array([keys[cut].tobytes() for cut in cuts], pa.binary()), "times": pa.array([times[cut].tobytes() for cut in cuts], pa.binary()),
+                        "keys": pa.array([keys[cut].tobytes() for cut in cuts], pa.binary()), "times": pa.array([packed(times[cut]) for cut in cuts], pa.binary()),
                     })
 
     return send
@@ -149,7 +158,7 @@ def learn_slice(key: tuple, group: pa.Table) -> pa.Table:
     """One slice of the model: exact counts of words, or the filter of pairs."""
     kind, part = (k.as_py() for k in key)
     keys = np.frombuffer(b"".join(group["keys"].to_pylist()), KEY_TYPES[kind]).astype(np.uint64)
-    times = np.frombuffer(b"".join(group["times"].to_pylist()), np.uint32).astype(np.int64)
+    times = np.concatenate([unpacked(blob) for blob in group["times"].to_pylist()]).astype(np.int64)
     keys, _, times = counted(keys, times)
     known, values = (keys, times) if kind == WORDS else (build_filter(keys, times), times[:0])
     return pa.table({
