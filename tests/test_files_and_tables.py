@@ -1,5 +1,6 @@
 """CSV scans, header checks, table overwrites, schema merging, the staged refresh and its views."""
 
+import glob
 import os
 
 import pytest
@@ -186,7 +187,7 @@ def test_lake_formats_and_partitioned_tables(spark, scratch):
     df = spark.createDataFrame([("2024-01", 1), ("2024-02", 2)], "month string, n int")
     stored = lake.overwrite(df, "t", partition_by=["month"])
     assert sorted(tuple(r) for r in stored.select("month", "n").collect()) == [("2024-01", 1), ("2024-02", 2)]
-    assert os.path.isdir(os.path.join(scratch, "orc_test", "t", "month=2024-01"))
+    assert glob.glob(os.path.join(scratch, "orc_test", "t", "*", "month=2024-01"))
     assert spark.table("`orc_test`.`t`").count() == 2
 
 

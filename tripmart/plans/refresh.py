@@ -4,6 +4,9 @@ Each stage reads the table the previous stage wrote, so lineage is cut at
 every layer and a failed stage leaves the later layers as they were. Every
 table is replaced whole, so running the refresh twice gives the same rows
 (only the generated ``trip_id`` values may differ).
+
+The audited refresh runs the same stages aside and shows their tables to
+readers only if all audits pass.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from tripmart.plans.gold import Star, build_star
 from tripmart.plans.quality import cleaning_stats
 from tripmart.plans.reports import VIEWS
 from tripmart.plans.silver import build_silver, rejected_trips
-from tripmart.sources.lake import Lake, merge_former_columns
+from tripmart.sources.lake import Lake, Release, merge_former_columns
 from tripmart.sources.landing import Landing
 
 BRONZE_TABLE = "bronze_trips"
@@ -34,7 +37,7 @@ class StageError(RuntimeError):
     """A refresh stage could not start because the layer before it is missing."""
 
 
-def ingest_bronze(lake: Lake, landing: Landing) -> DataFrame:
+def ingest_bronze(lake: Lake | Release, landing: Landing) -> DataFrame:
     """Checks the landed headers, then replaces ``bronze_trips`` with every raw row.
 
     Columns only the former table had are kept as typed NULLs; the former
@@ -48,13 +51,13 @@ def ingest_bronze(lake: Lake, landing: Landing) -> DataFrame:
     return lake.overwrite(merged, BRONZE_TABLE)
 
 
-def stored_bronze(lake: Lake) -> DataFrame:
+def stored_bronze(lake: Lake | Release) -> DataFrame:
     if not lake.exists(BRONZE_TABLE):
         raise StageError("bronze_trips is missing; run the bronze stage first")
     return lake.read(BRONZE_TABLE).select(*rules.BRONZE_COLUMNS)
 
 
-def write_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
+def write_silver(lake: Lake | Release, bronze: DataFrame) -> DataFrame:
     """Replaces ``silver_trips``, ``rejected_trips`` and the row counts in ``cleaning_stats``; returns the stored silver."""
     silver = lake.overwrite(build_silver(bronze), SILVER_TABLE)
     lake.overwrite(rejected_trips(bronze), REJECTED_TABLE)
@@ -62,7 +65,7 @@ def write_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
     return silver
 
 
-def stored_silver(lake: Lake) -> DataFrame:
+def stored_silver(lake: Lake | Release) -> DataFrame:
     if not lake.exists(SILVER_TABLE):
         raise StageError("silver_trips is missing; run the silver stage first")
     return lake.read(SILVER_TABLE)
@@ -72,8 +75,8 @@ def publish_views(lake: Lake) -> dict[str, DataFrame]:
     return {name: lake.publish_view(name, sql) for name, sql in VIEWS.items()}
 
 
-def load_gold(lake: Lake, silver: DataFrame) -> Star:
-    """Writes the three dimensions (concurrently), then the fact, then publishes the two views.
+def write_gold(store: Lake | Release, silver: DataFrame) -> Star:
+    """Writes the three dimensions (concurrently), then the fact.
 
     The dimension writes are independent small jobs, so they run side by side
     on the same session; the fact is written only after all of them succeeded.
@@ -81,20 +84,28 @@ def load_gold(lake: Lake, silver: DataFrame) -> Star:
     star = build_star(silver)
     dims = {name: df for name, df in star.tables().items() if name != "f_trips"}
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
-        for written in [pool.submit(lake.overwrite, df, name) for name, df in dims.items()]:
-            written.result()
-    lake.overwrite(star.f_trips, "f_trips")
+        stored = [written.result() for written in [pool.submit(store.overwrite, df, name) for name, df in dims.items()]]
+    return Star(*stored, store.overwrite(star.f_trips, "f_trips"))
+
+
+def load_gold(lake: Lake, silver: DataFrame) -> Star:
+    """Replaces the four tables of the star together, and publishes the two views over them."""
+    with lake.release() as release:
+        star = write_gold(release, silver)
+        release.publish()
     publish_views(lake)
-    return stored_star(lake)
+    return star
 
 
 def stored_star(lake: Lake) -> Star:
-    return Star(*(lake.read(t) for t in GOLD_TABLES))
+    """The star as one refresh left it."""
+    return Star(*lake.read_together(GOLD_TABLES).values())
 
 
 def table_counts(lake: Lake, tables) -> DataFrame:
-    """(table_name, row_count) of stored tables, computed when collected."""
-    parts = [lake.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in tables]
+    """(table_name, row_count) of stored tables as they are now, computed when collected."""
+    stored = lake.read_together(tables)
+    parts = [stored[t].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in tables]
     return reduce(DataFrame.unionAll, parts)
 
 

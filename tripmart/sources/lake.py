@@ -1,35 +1,67 @@
-"""Table storage for the layers: Parquet folders registered in the session catalog.
+"""Table storage for the layers: files in shared storage, registered in the session catalog.
 
-Each table lives at ``<root>/<database>/<table>`` and is replaced whole on
-write, so a rerun never adds rows. The root comes from the argument, else the
-session setting ``tripmart.lake.root``, else ``spark.sql.warehouse.dir``; on a
-cluster it must be shared storage.
+A write never touches what readers may be reading. Each write makes a new part,
+a folder of its own at ``<root>/<database>/<table>/part_id=...``. A log says
+which parts make up each table, and one new entry in it publishes any number of
+tables together. Until that entry is there, readers see the former tables whole,
+also when a write fails or another job writes the same tables.
+
+In the catalog every table is a view that looks its parts up in the log, so SQL
+readers switch with the same entry. Parts of former versions stay: a reader may
+still need them, and they can be published again. Delete them by the age of the
+storage, not through this module.
+
+The root comes from the argument, else the session setting
+``tripmart.lake.root``, else ``spark.sql.warehouse.dir``; on a cluster it must
+be shared storage.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAKE_ROOT_SETTING = "tripmart.lake.root"
+PART = "part_id"
+LOG = "published"
+# Entries made at the same time are told apart by a random number, so that all tables follow the same one.
+LOG_SCHEMA = "place STRUCT<sequence: BIGINT, entry: STRING>, tables MAP<STRING, STRUCT<parts: ARRAY<STRING>, columns: STRING>>"
 
 
 class SchemaConflict(ValueError):
     """A column present in both the former and the new table with different types."""
 
 
+@dataclass(frozen=True)
+class Version:
+    """What a table consists of: the folders of its parts and its columns."""
+
+    parts: tuple[str, ...]
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+
+
 class Lake:
     """Named tables and views of one database under a root folder.
 
-    ``format`` is the table format (Parquet by default; an ACID format such as
-    Delta, when its package is on the session, makes overwrites atomic).
+    ``format`` is any file format that Spark writes, and ``options`` go to its
+    writer, such as ``{"compression": "zstd"}``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "trips", format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, database: str = "trips", format: str = "parquet", options: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.format = format
+        self.options = dict(options or {})
         base = root or spark.conf.get(LAKE_ROOT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
         self.root = base.rstrip("/")
         self.database = database
@@ -41,20 +73,49 @@ class Lake:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def schema(self, table: str) -> StructType | None:
-        """Stored schema of a table, or None when it was never written."""
+    def _log(self) -> DataFrame | None:
         try:
-            return self.read(table).schema
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path(LOG))
         except AnalysisException as err:
-            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def versions(self) -> dict[str, Version]:
+        """The published version of every table. One read of the log, so the versions belong together."""
+        log = self._log()
+        if log is None:
+            return {}
+        latest = log.select("place", F.explode("tables").alias("table", "version")).groupBy("table").agg(F.max_by("version", "place").alias("version"))
+        return {row["table"]: Version(tuple(row.version.parts), StructType.fromJson(json.loads(row.version.columns))) for row in latest.collect()}
+
+    def schema(self, table: str) -> StructType | None:
+        """Stored schema of a table, or None when it was never written."""
+        version = self.versions().get(table)
+        return version and version.schema
 
     def exists(self, table: str) -> bool:
-        return self.schema(table) is not None
+        return table in self.versions()
+
+    def load(self, table: str, version: Version) -> DataFrame:
+        """The rows of one version of a table, whatever is published meanwhile."""
+        paths = [f"{self.path(table)}/{PART}={part}" for part in version.parts]
+        return self.spark.read.format(self.format).schema(version.schema).load(paths)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.format(self.format).load(self.path(table))
+        return self.read_together([table])[table]
+
+    def read_together(self, tables) -> dict[str, DataFrame]:
+        """Tables as one entry of the log left them: never from different refreshes."""
+        versions = self.versions()
+        missing = [table for table in tables if table not in versions]
+        if missing:
+            raise LookupError(f"{missing} not found in {self.root}/{self.database}")
+        return {table: self.load(table, versions[table]) for table in tables}
+
+    def release(self) -> Release:
+        """A set of tables that are written now and published together."""
+        return Release(self)
 
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replaces the table with ``df`` and returns the stored table.
@@ -62,12 +123,10 @@ class Lake:
         ``partition_by`` lays the table out in folders by those columns, so
         readers filtering on them skip whole folders.
         """
-        writer = df.write.format(self.format).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(table))
-        self._register(table, partition_by)
-        return self.read(table)
+        with self.release() as release:
+            stored = release.overwrite(df, table, partition_by)
+            release.publish()
+        return stored
 
     def overwrite_merging_schema(self, df: DataFrame, table: str) -> DataFrame:
         """Replaces the rows but keeps, as typed NULLs, columns only the former table had."""
@@ -76,16 +135,68 @@ class Lake:
         return self.overwrite(merged, table)
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.write.format(self.format).mode("append").save(self.path(table))
-        self._register(table)
-
-    def _register(self, table: str, partition_by: list[str] | None = None) -> None:
-        name = self.name(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        # Partition columns are inferred from the folder layout; their partitions then need recovering.
-        self.spark.sql(f"CREATE TABLE {name} USING {self.format} LOCATION '{self.path(table)}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        """Adds rows as a new part. Only one job at a time may append to a table."""
+        with self.release() as release:
+            release.append(df, table)
+            release.publish()
+
+    def publish(self, versions: Mapping[str, Version]) -> None:
+        """Makes the given version of every table current, with one entry in the log."""
+        for table, version in versions.items():
+            self._define(table, version)
+        entries = {table: (list(version.parts), version.schema.json()) for table, version in versions.items()}
+        log, name = self._log(), uuid.uuid4().hex
+        former = log.agg(F.max("place.sequence")).first()[0] if log is not None else None
+        # A single file in a folder of its own: it is there or it isn't, and other writers don't meet it.
+        entry = self.spark.createDataFrame([(((former or 0) + 1, name), entries)], LOG_SCHEMA).coalesce(1)
+        entry.write.parquet(f"{self.path(LOG)}/{name}")
+        self._refresh(versions)
+
+    def _define(self, table: str, version: Version) -> None:
+        """Registers the parts of a table, and the view that shows those which the log names."""
+        parts, folders = self.name(f"{table}_parts"), (PART, *version.partition_by)
+        columns = {f.name: f.dataType.simpleString() for f in version.schema.fields}
+        known = {}
+        if self._registered(parts, self.path(table)):
+            known = {f.name: f.dataType.simpleString() for f in self.spark.table(parts).schema.fields}
+            laid_out = tuple(c.name for c in self.spark.catalog.listColumns(parts) if c.isPartition)
+            if laid_out != folders or any(known.get(name, kind) != kind for name, kind in columns.items()):
+                self.spark.sql(f"DROP TABLE {parts}")
+                known = {}
+        declared = lambda names: ", ".join(f"`{name}` {columns[name]}" for name in names)
+        if not known:
+            self.spark.sql(
+                f"CREATE TABLE {parts} ({declared(columns)}, `{PART}` STRING) USING {self.format} "
+                f"PARTITIONED BY ({', '.join(f'`{name}`' for name in folders)}) LOCATION '{self.path(table)}'"
+            )
+        elif added := [name for name in columns if name not in known]:
+            self.spark.sql(f"ALTER TABLE {parts} ADD COLUMNS ({declared(added)})")
+        if version.partition_by or not known:
+            self.spark.sql(f"ALTER TABLE {parts} RECOVER PARTITIONS")
+        else:
+            folders = " ".join(f"PARTITION (`{PART}` = '{part}')" for part in version.parts)
+            self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {folders}")
+        if not self._registered(self.name(LOG), self.path(LOG)):
+            self.spark.sql(f"CREATE TABLE {self.name(LOG)} ({LOG_SCHEMA}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{self.path(LOG)}'")
+        current = f"SELECT max_by(tables['{table}'].parts, place) FROM {self.name(LOG)} WHERE map_contains_key(tables, '{table}')"
+        shown = ", ".join(f"`{name}`" for name in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT {shown} FROM {parts} WHERE array_contains(({current}), `{PART}`)")
+
+    def _registered(self, name: str, path: str) -> bool:
+        """Whether the catalog has the table at this place; one that lies elsewhere, under a former root, is forgotten."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        bare = lambda place: re.sub("^[a-z0-9]+:/+", "/", place)
+        if location is not None and bare(location["data_type"]) == bare(path):
+            return True
+        self.spark.sql(f"DROP TABLE {name}")
+        return False
+
+    def _refresh(self, tables) -> None:
+        """Lets this session see new files; other sessions list them when they next refresh."""
+        for table in (LOG, *[f"{table}_parts" for table in tables]):
+            self.spark.catalog.refreshTable(self.name(table))
 
     def publish_view(self, view: str, sql: str) -> DataFrame:
         """Stores ``sql`` as a view computed when read; ``{db}`` in the text names this database."""
@@ -93,6 +204,71 @@ class Lake:
         return self.spark.table(self.name(view))
 
 
+class Release:
+    """Tables written aside. Readers see all of them once ``publish`` is called, and none before.
+
+    Reads of a table give its new version once it is written, else the published
+    one. Leaving the ``with`` block without publishing deletes what was written in it.
+    """
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self.former = lake.versions()
+        self.written: dict[str, Version] = {}
+        self.folders: list[str] = []
+
+    def __enter__(self) -> Release:
+        return self
+
+    def __exit__(self, *error) -> None:
+        hadoop = self.lake.spark._jvm.org.apache.hadoop.fs
+        for folder in self.folders:
+            path = hadoop.Path(folder)
+            path.getFileSystem(self.lake.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def _write(self, df: DataFrame, table: str, partition_by: list[str] | None) -> str:
+        part = uuid.uuid4().hex
+        folder = f"{self.lake.path(table)}/{PART}={part}"
+        self.folders.append(folder)
+        writer = df.write.format(self.lake.format).options(**self.lake.options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(folder)
+        return part
+
+    def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Writes a new version of the table and returns it."""
+        self.written[table] = Version((self._write(df, table, partition_by),), _nullable(df.schema), tuple(partition_by or ()))
+        return self.read(table)
+
+    def append(self, df: DataFrame, table: str) -> DataFrame:
+        """Writes rows that are added to the table, and returns these rows."""
+        version = self.written.get(table) or self.former.get(table) or Version((), _nullable(df.schema))
+        part = self._write(df, table, None)
+        self.written[table] = Version((*version.parts, part), version.schema)
+        return self.lake.load(table, Version((part,), version.schema))
+
+    def schema(self, table: str) -> StructType | None:
+        version = self.written.get(table) or self.former.get(table)
+        return version and version.schema
+
+    def exists(self, table: str) -> bool:
+        return table in self.written or table in self.former
+
+    def read(self, table: str) -> DataFrame:
+        return self.lake.load(table, self.written.get(table) or self.former[table])
+
+    def publish(self) -> None:
+        """Shows all written tables to readers at once."""
+        self.lake.publish(self.written)
+        self.folders = []
+
+
+def _nullable(schema: StructType) -> StructType:
+    """The schema as files give it back: any column may be NULL."""
+    return StructType.fromJson(json.loads(re.sub(r'"(nullable|containsNull|valueContainsNull)": ?false', r'"\1":true', schema.json())))
+
+
 def merge_former_columns(df: DataFrame, former: StructType) -> DataFrame:
     """Appends each former-only column (names compared ignoring case) as a NULL of its former type.
 
