@@ -3,9 +3,11 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tripmart.plans.gold import Star
+from tripmart.operators.integrity import find_orphans
 from tripmart.plans.quality import audit_outliers, audit_referential_integrity, reconcile_silver_gold, vendor_orphan_trips
 from tripmart.plans.reports import payment_distribution
 
@@ -80,12 +82,26 @@ def test_referential_integrity(broken):
 
 def test_vendor_orphans_list_null_and_unknown_vendors(broken):
     _, star = broken
-    orphans = vendor_orphan_trips(star)
+    orphans = vendor_orphan_trips(star.f_trips, star.d_vendor)
     assert orphans.columns == star.f_trips.columns
     assert sorted((r["vendor_id"] or "") for r in orphans.collect()) == ["", "9"]
 
 
-def test_payment_share_counts_orphans_in_denominator(broken):
+def test_orphans_are_the_same_when_the_dimension_is_too_large_to_send(spark, broken):
     _, star = broken
-    rows = payment_distribution(star).collect()
+    rows = lambda few: sorted(map(str, find_orphans(star.f_trips, star.d_vendor, "vendor_id", few).collect()))
+    assert rows(0) == rows(100) and len(rows(0)) == 2
+
+
+def test_integrity_audit_reads_the_fact_once(spark, broken):
+    _, star = broken
+    marked = star.f_trips.withColumn("trip_distance", F.lit(12345.5) + F.rand())
+    plan = audit_referential_integrity(Star(star.d_time, star.d_vendor, star.d_payment_type, marked.where("trip_distance > 12345")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == 1 and plan.count("12345.5") <= 2 and plan.count("grouping") > 0
+
+
+def test_payment_share_counts_trips_without_a_code_in_denominator(broken):
+    _, star = broken
+    fact = star.f_trips.withColumn("payment_type_id", F.when(F.col("payment_type_id") == 1, 1.0))
+    rows = payment_distribution(fact).collect()
     assert [(r["payment_type_name"], r["trip_count"], r["percentage"]) for r in rows] == [("Credit card", 1, Decimal("25.00"))]

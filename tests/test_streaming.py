@@ -1,7 +1,8 @@
-"""The live pipeline over CSV files the test writes: landing order, whole files, restarts and replays."""
+"""The live refresh over CSV files the test writes: landing order, whole files, restarts and replays."""
 
 import json
 import os
+import time
 
 import pytest
 
@@ -11,9 +12,8 @@ from tripmart.plans.gold import build_star
 from tripmart.plans.reports import hourly_distribution
 from tripmart.plans.silver import build_silver
 from tripmart.sources.landing import scan_landed_csv
-from tripmart.streaming.ingest import csv_file_reader, read_ingested
-from tripmart.streaming.pipeline import LivePaths, run_live_pipeline
-from tripmart.streaming.silver import read_hourly_report, read_silver_stream_output, start_silver_stream
+from tripmart.sources.lake import Lake
+from tripmart.streaming.live import LOADED_TABLE, csv_file_reader, hourly_report, start_live_refresh
 
 from .helpers import BASE, assert_same_rows
 
@@ -25,17 +25,17 @@ def trip_line(header, **changes):
     return ",".join(by_name[h.lower()] or "" for h in header)
 
 
-def land(paths, folder, name, header, lines, landed_at, order):
-    """Writes a CSV file and its notification, whose modification time is the landing time."""
+def land(notifications, folder, name, header, lines, landed_at):
+    """Writes a CSV file and its notification."""
     path = os.path.join(folder, name)
     with open(path, "w") as fh:
         fh.write(",".join(header) + "\n" + "\n".join(lines) + "\n")
-    os.makedirs(paths.notifications, exist_ok=True)
-    note = os.path.join(paths.notifications, f"{order:04d}.json")
-    with open(note, "w") as fh:
-        fh.write(json.dumps({"source_file": path, "header": header, "landed_at": landed_at, "content_md5": "0" * 32}) + "\n")
-    stamp = 1_700_000_000 + order * 60
-    os.utime(note, (stamp, stamp))
+    os.makedirs(notifications, exist_ok=True)
+    note = json.dumps({"source_file": path, "header": header, "landed_at": landed_at, "content_md5": "0" * 32})
+    # The stream must not read a half-written notification.
+    with open(os.path.join(notifications, f".{name}"), "w") as fh:
+        fh.write(note + "\n")
+    os.rename(os.path.join(notifications, f".{name}"), os.path.join(notifications, f"{name}-{landed_at[:10]}.json"))
 
 
 def files(folder):
@@ -57,100 +57,96 @@ def files(folder):
     ]
 
 
-def batch_results(spark, folder):
-    paths = [os.path.join(folder, name) for name, _, _ in files(folder)]
-    manifest = spark.createDataFrame([(p, h) for p, (_, h, _) in zip(paths, files(folder))], "source_file string, header array<string>")
-    bronze = build_bronze(scan_landed_csv(spark, manifest))
-    silver = build_silver(bronze)
-    return bronze, silver, hourly_distribution(build_star(silver))
+class Live:
+    """A lake with its stream over one folder of landed files."""
+
+    def __init__(self, spark, scratch, database):
+        self.spark, self.folder = spark, os.path.join(scratch, "landing")
+        self.notifications, self.checkpoint = os.path.join(scratch, "notes"), os.path.join(scratch, "checkpoint")
+        self.lake = Lake(spark, root=scratch, database=database)
+        os.makedirs(self.folder)
+
+    def land(self, *which, day=1):
+        for i in which:
+            land(self.notifications, self.folder, *files(self.folder)[i], f"2024-03-{day + i:02d}T10:00:00")
+
+    def start(self, reader=None, available_now=True):
+        return start_live_refresh(self.lake, self.notifications, self.checkpoint, reader or csv_file_reader(self.spark), available_now)
+
+    def rows(self, table):
+        df = self.spark.table(self.lake.name(table))
+        return df.drop("trip_id").collect()
+
+    def check(self, which):
+        """All tables, views and the hourly report equal a full build over the files loaded."""
+        chosen = [files(self.folder)[i] for i in which]
+        manifest = self.spark.createDataFrame([(os.path.join(self.folder, name), header) for name, header, _ in chosen], "source_file string, header array<string>")
+        bronze = build_bronze(scan_landed_csv(self.spark, manifest))
+        silver = build_silver(bronze)
+        star = build_star(silver)
+        for table, expected in {"bronze_trips": bronze, "silver_trips": silver, **star.tables()}.items():
+            assert_same_rows(self.rows(table), expected.drop("trip_id").collect())
+        ids = [r.trip_id for r in self.lake.read("f_trips").select("trip_id").collect()]
+        assert len(set(ids)) == len(ids) == silver.count()
+        assert_same_rows(hourly_report(self.lake).collect(), hourly_distribution(star.f_trips).collect())
+        assert sum(r.total_trips for r in self.rows("vw_trips_by_time")) == len(ids)
 
 
 @pytest.fixture()
-def landing_folder(scratch):
-    folder = os.path.join(scratch, "landing")
-    os.makedirs(folder)
-    return folder
-
-
-def test_live_pipeline_equals_batch_across_a_restart(spark, scratch, landing_folder):
-    paths = LivePaths(os.path.join(scratch, "live"))
-    landed = files(landing_folder)
-    for i, (name, header, lines) in enumerate(landed[:2]):
-        land(paths, landing_folder, name, header, lines, f"2024-03-0{i + 1}T10:00:00", i)
-    run_live_pipeline(spark, paths, csv_file_reader(spark))
-    assert read_ingested(spark, paths.bronze).count() == 6
-    # The stream stops; one more file lands; the restarted stream loads only that file.
-    name, header, lines = landed[2]
-    land(paths, landing_folder, name, header, lines, "2024-03-09T10:00:00", 2)
-    run_live_pipeline(spark, paths, csv_file_reader(spark))
-    run_live_pipeline(spark, paths, csv_file_reader(spark))
-    bronze, silver, hourly = batch_results(spark, landing_folder)
-    assert_same_rows(read_ingested(spark, paths.bronze).collect(), bronze.collect())
-    assert_same_rows(read_silver_stream_output(spark, paths.silver).collect(), silver.collect())
-    assert_same_rows(read_hourly_report(spark, paths.hourly).collect(), hourly.collect())
-    assert read_ingested(spark, paths.bronze).count() == 8
-
-
-def test_each_file_is_loaded_whole_in_landing_order(spark, scratch, landing_folder):
-    paths = LivePaths(os.path.join(scratch, "live"))
-    for i, (name, header, lines) in enumerate(files(landing_folder)):
-        land(paths, landing_folder, name, header, lines, f"2024-03-0{i + 1}T10:00:00", i)
-    run_live_pipeline(spark, paths, csv_file_reader(spark), stages=("ingest",))
-    loaded = spark.read.parquet(paths.bronze).groupBy("ingest_batch", "source_file").count().collect()
-    by_batch = sorted((int(r["ingest_batch"]), os.path.basename(r["source_file"]), r["count"]) for r in loaded)
-    assert by_batch == [
-        (0, "yellow_tripdata_2024-01.csv", 4),
-        (1, "yellow_tripdata_2024-02.csv", 2),
-        (2, "yellow_tripdata_2024-01_v2.csv", 2),
+def live(spark, scratch, request):
+    return Live(spark, scratch, f"live_{abs(hash(request.node.name))}")
+
+
+def test_a_restart_loads_only_what_landed_since(live):
+    live.land(0, 1)
+    live.start().awaitTermination()
+    live.check([0, 1])
+    live.land(2)
+    live.start().awaitTermination()
+    live.start().awaitTermination()
+    live.check([0, 1, 2])
+    loaded = live.lake.read(LOADED_TABLE).orderBy("fact_rows_after").collect()
+    assert [(os.path.basename(r.source_file)[16:-4], r.bronze_rows, r.silver_rows, r.fact_rows_after) for r in loaded] == [
+        ("2024-01", 4, 2, 2), ("2024-02", 2, 2, 4), ("2024-01_v2", 2, 1, 5)
     ]
 
 
-def test_failed_batch_is_replayed_without_duplicates(spark, scratch, landing_folder):
-    paths = LivePaths(os.path.join(scratch, "live"))
-    for i, (name, header, lines) in enumerate(files(landing_folder)):
-        land(paths, landing_folder, name, header, lines, f"2024-03-0{i + 1}T10:00:00", i)
-    reader = csv_file_reader(spark)
-    calls = {"n": 0}
+def test_a_failure_between_files_loses_and_repeats_nothing(live):
+    live.land(0, 1, 2)
+    read, calls = csv_file_reader(live.spark), []
 
     def flaky(notifications):
-        calls["n"] += 1
-        if calls["n"] == 2:
+        calls.append(1)
+        if len(calls) == 2:
             raise RuntimeError("executor lost while reading")
-        return reader(notifications)
+        return read(notifications)
 
     with pytest.raises(Exception):
-        run_live_pipeline(spark, paths, flaky, stages=("ingest",))
-    run_live_pipeline(spark, paths, reader, stages=("ingest",))
-    bronze, _, _ = batch_results(spark, landing_folder)
-    assert_same_rows(read_ingested(spark, paths.bronze).collect(), bronze.collect())
-
-
-def test_file_notified_twice_is_loaded_once(spark, scratch, landing_folder):
-    paths = LivePaths(os.path.join(scratch, "live"))
-    landed = files(landing_folder)
-    name, header, lines = landed[0]
-    land(paths, landing_folder, name, header, lines, "2024-03-01T10:00:00", 0)
-    run_live_pipeline(spark, paths, csv_file_reader(spark), stages=("ingest",))
-    # The same file is announced again, then a new one lands.
-    land(paths, landing_folder, name, header, lines, "2024-03-02T10:00:00", 1)
-    name2, header2, lines2 = landed[1]
-    land(paths, landing_folder, name2, header2, lines2, "2024-03-03T10:00:00", 2)
-    run_live_pipeline(spark, paths, csv_file_reader(spark), stages=("ingest",))
-    counts = {os.path.basename(r["source_file"]): r["count"] for r in read_ingested(spark, paths.bronze).groupBy("source_file").count().collect()}
-    assert counts == {"yellow_tripdata_2024-01.csv": 4, "yellow_tripdata_2024-02.csv": 2}
-
-
-def test_silver_state_forgets_finished_files(spark, scratch, landing_folder):
-    paths = LivePaths(os.path.join(scratch, "live"))
-    reader = csv_file_reader(spark)
-    states = []
-    for i, (name, header, lines) in enumerate(files(landing_folder)):
-        land(paths, landing_folder, name, header, lines, f"2024-03-0{i + 1}T10:00:00", i)
-        run_live_pipeline(spark, paths, reader, stages=("ingest",))
-        query = start_silver_stream(spark, paths.bronze, paths.silver, paths.checkpoint("silver"))
-        query.awaitTermination()
-        states.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
-    total = read_silver_stream_output(spark, paths.silver).count()
-    assert total == 5
-    # Once later batches arrive, the rows of finished files leave the state.
-    assert states[-1] < total
+        live.start(flaky).awaitTermination()
+    # The first file was published whole before the second one failed.
+    live.check([0])
+    live.start().awaitTermination()
+    live.check([0, 1, 2])
+
+
+def test_a_lost_checkpoint_loads_no_file_twice(live):
+    live.land(0, 1)
+    live.start().awaitTermination()
+    live.checkpoint += "-new"
+    live.land(0, day=9)
+    live.start().awaitTermination()
+    live.check([0, 1])
+
+
+def test_a_running_stream_takes_up_new_files(live):
+    live.land(1)
+    query = live.start(available_now=False)
+    try:
+        for landed in ([1], [1, 0]):
+            live.land(*landed[1:])
+            until = time.time() + 120
+            while time.time() < until and not (live.lake.exists(LOADED_TABLE) and live.lake.read(LOADED_TABLE).count() == len(landed)):
+                time.sleep(1)
+            live.check(landed)
+    finally:
+        query.stop()

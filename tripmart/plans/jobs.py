@@ -112,7 +112,7 @@ def typed_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Replaces ``silver_trips``, ``rejected_trips`` and ``cleaning_stats``, and returns the stored silver rows."""
-    return refresh.write_silver(Lake(spark), bronze_rows(spark, folder))
+    return refresh.load_silver(Lake(spark), bronze_rows(spark, folder))
 
 
 def latest_trip_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +218,7 @@ def conform_gold_types(spark: SparkSession, folder: str) -> DataFrame:
 def gold_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Builds silver, writes it, then writes the star schema from the stored silver and publishes the views."""
     lake = Lake(spark)
-    refresh.write_silver(lake, bronze_rows(spark, folder))
+    refresh.load_silver(lake, bronze_rows(spark, folder))
     refresh.load_gold(lake, refresh.stored_silver(lake))
     return refresh.table_counts(lake, refresh.GOLD_TABLES)
 
@@ -228,6 +228,27 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.weekly_refresh(Lake(spark), landing(spark, folder))
 
 
+def audited_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh that is published only if every audit of the new tables passes; returns the audits."""
+    return refresh.audited_refresh(Lake(spark), landing(spark, folder))
+
+
+def refresh_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes from the former bronze table, then from the landed files, and undoes the second; returns the row counts after each step."""
+    lake, land = Lake(spark), landing(spark, folder)
+    steps = {
+        "first_rows": lambda: refresh.refresh_from_bronze(lake, land.previous_bronze),
+        "second_rows": lambda: refresh.weekly_refresh(lake, land),
+        "restored_rows": lambda: refresh.roll_back(lake),
+    }
+    rows = {table: [] for table in refresh.REFRESHED_TABLES}
+    for step in steps.values():
+        step()
+        for row in refresh.table_counts(lake, refresh.REFRESHED_TABLES).collect():
+            rows[row.table_name].append(row.row_count)
+    return spark.createDataFrame([(name, *counts) for name, counts in rows.items()], f"table_name string, {', '.join(f'{s} bigint' for s in steps)}")
+
+
 def reconcile_silver_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Silver and fact totals, dimension sizes, rows lost and a status label."""
     silver = silver_rows(spark, folder)
@@ -246,7 +267,10 @@ def audit_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows behind the vendor integrity count."""
-    return quality.vendor_orphan_trips(star_tables(spark, folder))
+    bronze = bronze_rows(spark, folder)
+    # Repeated trips add no vendor, so the dimension is read without removing them.
+    d_vendor = gold.build_dim_vendor(silver_plan.passing_trips(bronze))
+    return quality.vendor_orphan_trips(gold.build_fact(silver_plan.build_silver(bronze)), d_vendor)
 
 
 # ---------------------------------------------------------------- reports

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart import rules
 from tripmart.functions.calendar import year_month
+from tripmart.functions.labels import decode
 from tripmart.functions.numeric import exact_percentage, to_cents
 from tripmart.functions.parsing import file_version, is_plain_number, time_format_class
 from tripmart.operators.integrity import count_orphans, find_orphans
@@ -98,31 +99,45 @@ def audit_outliers(fact: DataFrame) -> DataFrame:
     return unpivot_row(one_row, "metric", "value")
 
 
-INTEGRITY_CHECKS = (
-    ("Fact trips without time reference", "d_time", "time_id"),
-    ("Fact trips without vendor reference", "d_vendor", "vendor_id"),
-    ("Fact trips without payment type reference", "d_payment_type", "payment_type_id"),
-)
+INTEGRITY_CHECKS = {
+    "time_id": "Fact trips without time reference",
+    "vendor_id": "Fact trips without vendor reference",
+    "payment_type_id": "Fact trips without payment type reference",
+}
+
+
+def star_orphans(star: Star, nulls: bool = True) -> DataFrame:
+    """(key, invalid_records): fact rows whose time, vendor or payment key has no dimension row."""
+    return count_orphans(star.f_trips, {"time_id": star.d_time, "vendor_id": star.d_vendor, "payment_type_id": star.d_payment_type}, nulls)
 
 
 def audit_referential_integrity(star: Star) -> DataFrame:
     """Three (check_type, invalid_records) rows: fact rows whose key has no dimension row."""
-    tables = star.tables()
-    parts = [
-        count_orphans(star.f_trips, tables[dim], key).select(F.lit(label).alias("check_type"), "invalid_records")
-        for label, dim, key in INTEGRITY_CHECKS
-    ]
-    return reduce(DataFrame.unionAll, parts)
+    return star_orphans(star).select(decode(F.col("key"), INTEGRITY_CHECKS, "").alias("check_type"), "invalid_records")
+
+
+def vendor_orphan_trips(fact: DataFrame, d_vendor: DataFrame) -> DataFrame:
+    """Fact rows whose vendor key matches no vendor row; NULL vendors never match."""
+    return find_orphans(fact, d_vendor, "vendor_id")
+
+
+REFRESH_CHECKS = {"time_id": "time_orphans", "vendor_id": "vendor_orphans", "payment_type_id": "payment_orphans"}
 
 
-def vendor_orphan_trips(star: Star) -> DataFrame:
-    """Fact rows whose vendor key matches no vendor row; NULL vendors never match.
+def audit_refresh(bronze: DataFrame, silver: DataFrame, star: Star, manifest: DataFrame, previous_bronze: DataFrame | None) -> DataFrame:
+    """(check_name, value): the faults of newly built tables, 0 where all is well.
 
-    The vendor dimension side is tiny at run time, so adaptive execution turns
-    the anti join into a broadcast after measuring it; if it were large, the
-    join stays a sort-merge join and skewed fact partitions are split.
+    Rows lost between silver and the fact, fact rows whose key is in no
+    dimension (rows without a vendor do no harm), landed files without a bronze
+    row, and files of the former bronze table without one.
     """
-    return find_orphans(star.f_trips, star.d_vendor, "vendor_id")
+    rows = tagged_counts({"silver": silver, "fact": star.f_trips})
+    lost = rows.select(F.lit("gold_loss").alias("check_name"), F.abs(F.col("silver") - F.col("fact")).alias("value"))
+    orphans = star_orphans(star, nulls=False).select(decode(F.col("key"), REFRESH_CHECKS, "").alias("check_name"), F.col("invalid_records").alias("value"))
+    loaded = bronze.select("source_file").distinct()
+    former = previous_bronze.select("source_file").distinct() if previous_bronze is not None else loaded.limit(0)
+    absent = lambda files, name: files.join(loaded, "source_file", "left_anti").agg(F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("value"))
+    return reduce(DataFrame.unionAll, [lost, orphans, absent(manifest, "empty_files"), absent(former, "vanished_files")])
 
 
 # ---------------------------------------------------------------- silver profiles

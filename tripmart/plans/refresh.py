@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripmart import rules
 from tripmart.plans.bronze import build_bronze
 from tripmart.plans.gold import Star, build_star
-from tripmart.plans.quality import cleaning_stats
+from tripmart.plans.quality import audit_refresh, cleaning_stats
 from tripmart.plans.reports import VIEWS
 from tripmart.plans.silver import build_silver, rejected_trips
 from tripmart.sources.lake import Lake, Release, merge_former_columns
@@ -31,6 +31,7 @@ SILVER_TABLE = "silver_trips"
 REJECTED_TABLE = "rejected_trips"
 STATS_TABLE = "cleaning_stats"
 GOLD_TABLES = ("d_time", "d_vendor", "d_payment_type", "f_trips")
+REFRESHED_TABLES = (BRONZE_TABLE, SILVER_TABLE, *GOLD_TABLES)
 
 
 class StageError(RuntimeError):
@@ -57,8 +58,16 @@ def stored_bronze(lake: Lake | Release) -> DataFrame:
     return lake.read(BRONZE_TABLE).select(*rules.BRONZE_COLUMNS)
 
 
+def load_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Replaces the tables of the silver layer together; returns the stored silver."""
+    with lake.release() as release:
+        silver = write_silver(release, bronze)
+        release.publish()
+    return silver
+
+
 def write_silver(lake: Lake | Release, bronze: DataFrame) -> DataFrame:
-    """Replaces ``silver_trips``, ``rejected_trips`` and the row counts in ``cleaning_stats``; returns the stored silver."""
+    """Writes ``silver_trips``, ``rejected_trips`` and the row counts in ``cleaning_stats``; returns the stored silver."""
     silver = lake.overwrite(build_silver(bronze), SILVER_TABLE)
     lake.overwrite(rejected_trips(bronze), REJECTED_TABLE)
     lake.overwrite(cleaning_stats(bronze, silver), STATS_TABLE)
@@ -109,9 +118,50 @@ def table_counts(lake: Lake, tables) -> DataFrame:
     return reduce(DataFrame.unionAll, parts)
 
 
-def weekly_refresh(lake: Lake, landing: Landing) -> DataFrame:
+def rebuild(release: Release, landing: Landing) -> Star:
     """Bronze, silver, then gold, each stage starting only if the one before succeeded."""
-    ingest_bronze(lake, landing)
-    write_silver(lake, stored_bronze(lake))
-    load_gold(lake, stored_silver(lake))
-    return table_counts(lake, (BRONZE_TABLE, SILVER_TABLE, *GOLD_TABLES))
+    ingest_bronze(release, landing)
+    write_silver(release, stored_bronze(release))
+    return write_gold(release, stored_silver(release))
+
+
+def refresh_from_bronze(lake: Lake, bronze: DataFrame) -> None:
+    """Publishes a bronze table as it is, with silver and gold built from it. Trip columns that it lacks are read as NULL."""
+    with lake.release() as release:
+        stored = release.overwrite(bronze, BRONZE_TABLE)
+        known = {name.lower() for name in stored.columns}
+        columns = [F.col(c) if c.lower() in known else F.lit(None).cast("string").alias(c) for c in rules.BRONZE_COLUMNS]
+        write_gold(release, write_silver(release, stored.select(*columns)))
+        release.publish()
+    publish_views(lake)
+
+
+def weekly_refresh(lake: Lake, landing: Landing) -> DataFrame:
+    """Rebuilds all layers and publishes them together; returns the row count of each table."""
+    with lake.release() as release:
+        rebuild(release, landing)
+        release.publish()
+    publish_views(lake)
+    return table_counts(lake, REFRESHED_TABLES)
+
+
+def audited_refresh(lake: Lake, landing: Landing) -> DataFrame:
+    """Rebuilds all layers, and publishes them only if no audit finds a fault in them.
+
+    Returns a row for each audit: (check_name, value, passed, published).
+    """
+    with lake.release() as release:
+        star = rebuild(release, landing)
+        faults = audit_refresh(release.read(BRONZE_TABLE), release.read(SILVER_TABLE), star, landing.manifest, landing.previous_bronze).collect()
+        good = all(row.value == 0 for row in faults)
+        if good:
+            release.publish()
+    if good:
+        publish_views(lake)
+    rows = [(row.check_name, row.value, row.value == 0, good) for row in faults]
+    return lake.spark.createDataFrame(rows, "check_name string, value bigint, passed boolean, published boolean")
+
+
+def roll_back(lake: Lake) -> None:
+    """Publishes all tables of the refresh before the current one again, together. No trip file is read."""
+    lake.publish(lake.former_versions(REFRESHED_TABLES))

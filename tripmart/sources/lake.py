@@ -65,6 +65,8 @@ class Lake:
         base = root or spark.conf.get(LAKE_ROOT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
         self.root = base.rstrip("/")
         self.database = database
+        # What this object registered in the catalog, so that appended parts need no new definition.
+        self.defined: dict[str, Version] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def path(self, table: str) -> str:
@@ -89,6 +91,16 @@ class Lake:
         latest = log.select("place", F.explode("tables").alias("table", "version")).groupBy("table").agg(F.max_by("version", "place").alias("version"))
         return {row["table"]: Version(tuple(row.version.parts), StructType.fromJson(json.loads(row.version.columns))) for row in latest.collect()}
 
+    def former_versions(self, tables) -> dict[str, Version]:
+        """The versions of the tables that were published together before the current ones."""
+        log = self._log()
+        entries = log.orderBy("place").collect() if log is not None else []
+        together = [{t: entry.tables[t] for t in tables} for entry in entries if all(t in entry.tables for t in tables)]
+        former = together[: together.index(together[-1])] if together else []
+        if not former:
+            raise LookupError(f"{list(tables)} were not published together before")
+        return {table: Version(tuple(stored.parts), StructType.fromJson(json.loads(stored.columns))) for table, stored in former[-1].items()}
+
     def schema(self, table: str) -> StructType | None:
         """Stored schema of a table, or None when it was never written."""
         version = self.versions().get(table)
@@ -155,6 +167,10 @@ class Lake:
     def _define(self, table: str, version: Version) -> None:
         """Registers the parts of a table, and the view that shows those which the log names."""
         parts, folders = self.name(f"{table}_parts"), (PART, *version.partition_by)
+        defined, self.defined[table] = self.defined.get(table), version
+        if defined and not version.partition_by and defined.schema == version.schema and self._registered(parts, self.path(table)):
+            self._add_parts(parts, [part for part in version.parts if part not in defined.parts])
+            return
         columns = {f.name: f.dataType.simpleString() for f in version.schema.fields}
         known = {}
         if self._registered(parts, self.path(table)):
@@ -174,14 +190,17 @@ class Lake:
         if version.partition_by or not known:
             self.spark.sql(f"ALTER TABLE {parts} RECOVER PARTITIONS")
         else:
-            folders = " ".join(f"PARTITION (`{PART}` = '{part}')" for part in version.parts)
-            self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {folders}")
+            self._add_parts(parts, version.parts)
         if not self._registered(self.name(LOG), self.path(LOG)):
             self.spark.sql(f"CREATE TABLE {self.name(LOG)} ({LOG_SCHEMA}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{self.path(LOG)}'")
         current = f"SELECT max_by(tables['{table}'].parts, place) FROM {self.name(LOG)} WHERE map_contains_key(tables, '{table}')"
         shown = ", ".join(f"`{name}`" for name in columns)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT {shown} FROM {parts} WHERE array_contains(({current}), `{PART}`)")
 
+    def _add_parts(self, name: str, parts) -> None:
+        if parts:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(f'PARTITION (`{PART}` = {part!r})' for part in parts)}")
+
     def _registered(self, name: str, path: str) -> bool:
         """Whether the catalog has the table at this place; one that lies elsewhere, under a former root, is forgotten."""
         if not self.spark.catalog.tableExists(name):

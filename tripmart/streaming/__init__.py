@@ -1 +1 @@
-"""Continuous ingestion and cleaning of trip files as they land."""
+"""Continuous refresh of all layers as trip files land."""
