@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tripmart.llm.staging import stage
+from tripmart.llm.staging import discard, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         down = stage(_ordered(large), "edges")
         small = _linked_to_smallest(down)
         moved = small.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(small.select("a", F.col("least").alias("b")))
-        edges = stage(_ordered(moved), "edges")
+        former, edges = edges, stage(_ordered(moved), "edges")
+        discard(former, down)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

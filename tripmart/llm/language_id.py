@@ -11,18 +11,18 @@ one matrix product.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tripmart.llm.sampling import sample_by_label
 from tripmart.llm.utf8 import text_bytes
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 RESULT = "struct<lang:string,score:double>"
 
 LOWER = np.arange(256, dtype=np.uint32)

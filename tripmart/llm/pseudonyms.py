@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 ROUNDS = 8
 
-EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# A domain has up to 127 labels of up to 63 characters. Without that bound, a long row of dots would exhaust the matcher's stack.
+EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,}"
 # Without separators, only area codes and exchanges that can exist count, which leaves out times in seconds,
 # and digits within words and hexadecimal numbers don't.
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?:\+1[ .-]?|(?<!\w)(?:1[ -]?)?)[2-9]\d{2}[2-9]\d{6}(?!\w)"

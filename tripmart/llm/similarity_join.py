@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.shingles import shingle_hashes
-from tripmart.llm.staging import stage
+from tripmart.llm.staging import discard, stage
 from tripmart.llm.utf8 import text_bytes
 
 SIMILARITY = 0.8
@@ -163,6 +163,7 @@ def similar_documents(documents: DataFrame, key: str, text: str, recall: float =
     nodes = some.select("row", "shingles", "sampled").join(texts.select("node", "texts"), F.col("row") == F.col("node")).drop("row")
     members = stage(split_into_buckets(nodes.select("node", "sampled"), runs), "members")
     links = stage(links_between(nodes, members), "links")
+    discard(members)
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy(F.col("node").alias("linked")).agg(F.sum("links").alias("links"))
     classes = texts.join(counted, F.col("node") == F.col("linked"), "left").join(roots.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
@@ -172,5 +173,6 @@ def similar_documents(documents: DataFrame, key: str, text: str, recall: float =
         "row", "doc_id", F.coalesce("root", "row").alias("root"), F.coalesce("links", F.lit(0)).alias("links")
     )
     known = stage(known, "classes")
+    discard(sets, texts, links)
     names = known.groupBy(F.col("root").alias("_root")).agg(F.min("doc_id").alias("class_id"))
     return known.join(names, F.col("root") == F.col("_root")).select("row", "doc_id", "class_id", "links", (F.col("row") == F.col("root")).alias("first"))
