@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripmart.llm import decontamination, language_id, packing, pseudonyms, similarity_join
 from tripmart.llm.jobs import pseudonym_key, table, tokenizer_path
-from tripmart.llm.staging import stage
+from tripmart.llm.staging import discard, stage
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -69,5 +69,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Applies all stages to the folder's documents and returns the last one's result."""
     rows = table(spark, folder, "documents")
     for name, apply in STAGES:
-        rows = stage(apply(spark, rows, folder), f"stage-{name.replace(' ', '-')}")
+        former, rows = rows, stage(apply(spark, rows, folder), f"stage-{name.replace(' ', '-')}")
+        if name != STAGES[0][0]:
+            discard(former)
     return rows
