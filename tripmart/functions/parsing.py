@@ -35,6 +35,19 @@ def parse_timestamp(c: Column, formats=rules.TIME_FORMATS) -> Column:
     return F.coalesce(*[_format_fit(c, pattern, shape) for _, pattern, shape in formats])
 
 
+def repair_number(c: Column, default: float = 0.0) -> Column:
+    """Like ``parse_number``, but also reads the other styles that people and programs write, ignoring spaces around."""
+    text = F.trim(c)
+    loose = F.when(text.rlike(rules.LOOSE_NUMBER_PATTERN), text.try_cast("double"))
+    comma = F.when(text.rlike(rules.COMMA_NUMBER_PATTERN), F.translate(text, ",", ".").try_cast("double"))
+    return F.coalesce(loose, comma, F.lit(default)) + F.lit(0.0)
+
+
+def repair_timestamp(c: Column) -> Column:
+    """Like ``parse_timestamp``, but ignores spaces around, and takes a T before the time and a fraction of a second, which is dropped."""
+    return parse_timestamp(F.regexp_replace(F.trim(c), rules.LOOSE_TIME_PATTERN, "$1 $2"))
+
+
 def time_format_class(c: Column, formats=rules.TIME_FORMATS) -> Column:
     """Label of the first accepted format the text fits: 'null', a format label or 'unreadable'."""
     expr = F.when(c.isNull(), F.lit("null"))

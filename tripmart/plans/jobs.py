@@ -9,12 +9,14 @@ result.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart import rules
 from tripmart.plans import bronze as bronze_plan
-from tripmart.plans import gold, quality, refresh, reports, silver as silver_plan
+from tripmart.plans import estimates, gold, quality, refresh, reports, silver as silver_plan
 from tripmart.plans.gold import Star
 from tripmart.session import use_trip_time_zone
 from tripmart.sources.lake import Lake, merge_former_columns
@@ -125,6 +127,23 @@ def impossible_trips(spark: SparkSession, folder: str) -> DataFrame:
     return quality.impossible_trips(silver_rows(spark, folder))
 
 
+def repaired_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected trips that pass once numbers and times in other readable styles are read, as silver rows."""
+    return silver_plan.repaired_trips(bronze_rows(spark, folder))
+
+
+def hourly_demand_forecast(
+    spark: SparkSession, folder: str, month: datetime = datetime(2016, 3, 1), learn_from: datetime = datetime(2015, 1, 1)
+) -> DataFrame:
+    """The trips to expect in every hour of a month, by the months before it."""
+    return estimates.hourly_demand_forecast(silver_rows(spark, folder), learn_from, month, estimates.month_after(month))
+
+
+def fare_estimates(spark: SparkSession, folder: str, month: datetime = datetime(2016, 3, 1)) -> DataFrame:
+    """The trips of a month with the fare to expect of each, by all trips before it."""
+    return estimates.fare_estimates(silver_rows(spark, folder), month, estimates.month_after(month))
+
+
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Replaces ``rejected_trips`` next to the silver table and returns the stored rows."""
     return Lake(spark).overwrite(silver_plan.rejected_trips(bronze_rows(spark, folder)), refresh.REJECTED_TABLE)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import rules
-from tripmart.functions.parsing import parse_number, parse_timestamp
+from tripmart.functions.parsing import parse_number, parse_timestamp, repair_number, repair_timestamp
 from tripmart.operators.clean import dedup_rows, filter_rules, first_failed_rule, type_columns
 from tripmart.operators.enrich import classify, derive_duration, derive_hour
 
@@ -87,6 +87,18 @@ def rejected_trips(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("reject_reason", reject_reason()).filter(F.col("reject_reason").isNotNull())
 
 
+def repaired_trips(bronze: DataFrame) -> DataFrame:
+    """Rejected trips that pass all silver rules once numbers and times in other readable styles are read.
+
+    Returned as silver rows, one of equal ones, and none that silver has
+    already: a trip may come in two styles within a file.
+    """
+    rejected = bronze.where(reject_reason().isNotNull())
+    read = {c: repair_number(F.col(c)) for c in rules.NUMERIC_COLUMNS} | {c: repair_timestamp(F.col(c)) for c in rules.TIMESTAMP_COLUMNS}
+    repaired = filter_rules(rejected.withColumns(read), rules.TIME_RULES, rules.RANGE_RULES)
+    return enrich_trips(repaired.subtract(passing_trips(bronze)))
+
+
 def file_reconciliation(bronze: DataFrame) -> DataFrame:
     """Per source file: bronze rows, rejections by rule, duplicates removed and silver rows.
 

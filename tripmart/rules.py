@@ -6,6 +6,8 @@ vendor table, other thresholds) is a change of data, not of code.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 # The 19 trip columns of a landed file, in their canonical order.
 TRIP_COLUMNS = (
     "VendorID",
@@ -52,6 +54,9 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 TIMESTAMP_COLUMNS = (PICKUP, DROPOFF)
 
+# The pickup time that meters write when their clock is lost.
+FALLBACK_PICKUP = datetime(2016, 1, 1)
+
 # Accepted time formats, tried in this order: (label used in profiles, Spark pattern,
 # shape the whole text must have: four-digit years, every other field two digits).
 TIME_FORMATS = (
@@ -60,6 +65,11 @@ TIME_FORMATS = (
     ("date", "yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
 )
 
+# Other readable styles, used to repair rejected trips: a leading plus, digits on one side of the point only or an
+# exponent; a decimal comma; and a time with a T or a fraction of a second.
+LOOSE_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+COMMA_NUMBER_PATTERN = r"^[+-]?[0-9]+,[0-9]{1,2}\z"
+LOOSE_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?\z"
 # A plain number: optional minus, ASCII digits, optional fraction; nothing else.
 PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
