@@ -38,6 +38,8 @@ STEP = 1.5
 ENTRY_BITS, ENTRY_PROBES = 12, 4
 # Tokens of the corpus for each slice of the model.
 TOKENS_PER_SLICE = 4_000_000
+# Text of each chunk. A pair that a chunk holds often is asked for once, so larger chunks ask for less.
+CHUNK_BYTES = 10 << 20
 # How many occurrences of a word the probabilities of single words count for, when the next word is foretold.
 PRIOR = 200.0
 
@@ -91,7 +93,7 @@ def unpacked(blob: bytes) -> np.ndarray:
 
 def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each chunk of texts: its distinct words, and its tokens as numbers of these."""
-    for batch in bounded(batches):
+    for batch in bounded(batches, CHUNK_BYTES):
         data, starts = text_bytes(batch["text"])
         words, begin, _ = words_of(data, starts, WORD_BYTES)
         lengths = np.diff(np.searchsorted(begin, starts)) + 1

@@ -42,10 +42,10 @@ def slices(starts: np.ndarray, size: int = BYTES_AT_ONCE) -> Iterator[tuple[int,
         first = last
 
 
-def bounded(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterator[pa.RecordBatch], size: int = BYTES_PER_BATCH) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts hold a bounded number of bytes."""
     for batch in batches:
-        for first, last in slices(text_bytes(batch[text])[1], BYTES_PER_BATCH):
+        for first, last in slices(text_bytes(batch["text"])[1], size):
             yield batch.slice(first, last - first)
 
 
