@@ -6,13 +6,19 @@ common share a path. Paths that many sets share are split by the next sampled
 shingle, small ones are compared pair by pair. One run finds a pair with a
 known probability, so runs are repeated until the wanted recall.
 
+A bucket is compared twice. First by sketches, a byte for each sampled shingle,
+which leaves groups of members that may be similar; the same group found in
+several buckets is one. Only these members' whole sets are then sent to be
+compared exactly, once for each group.
+
 Documents with equal sets are one node of the graph, so copies cost nothing. A
-bucket reports how many links each member has and which members hang together,
+group reports how many links each member has and which members hang together,
 never the pairs themselves.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -32,7 +38,8 @@ DEPTH = 4
 SMALL_BUCKET = 100
 # Buckets at the end of their path are compared in blocks of about this many members.
 BLOCK = 800
-SETS = "struct<shingles:array<int>,sampled:array<int>,set_hash:long,second_hash:long>"
+SETS = "struct<shingles:array<int>,sampled:array<int>,sketch:binary,set_hash:long,second_hash:long>"
+GROUPS = "group long, node long"
 LINKS = "node long, root long, links long"
 
 
@@ -41,6 +48,11 @@ def runs_for(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY**DEPTH))
 
 
+def equal_bytes_for(samples: int) -> float:
+    """Equal bytes of two sketches that a pair just similar enough misses in about one case of 10,000: four deviations below the mean."""
+    return samples * SIMILARITY - 4 * math.sqrt(samples * SIMILARITY * (1 - SIMILARITY))
+
+
 def sets_of(text: Column, samples: int) -> Column:
     """Each text's shingle set, its sampled shingles (the least by as many hash functions) and two hashes of the whole set."""
 
@@ -48,7 +60,7 @@ def sets_of(text: Column, samples: int) -> Column:
     def build(column: pa.Array) -> pa.Array:
         data, starts = text_bytes(column)
         factors = np.random.default_rng(17).integers(1 << 62, size=samples).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-        parts: list[list] = [[], [], [], []]
+        parts: list[list] = [[], [], [], [], []]
         for low in range(0, len(column), 256):
             at = starts[low : low + 257]
             hashes, begins = shingle_hashes(data[at[0] : at[-1]], at - at[0])
@@ -57,38 +69,87 @@ def sets_of(text: Column, samples: int) -> Column:
                 least = [int((own * f >> np.uint64(32)).min()) for f in factors] if len(own) else []
                 parts[0].append(np.unique((own >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 parts[1].append(np.array(least, np.uint32).view(np.int32))
-                parts[2].append(own.sum(dtype=np.uint64).view(np.int64))
-                parts[3].append((own * own).sum(dtype=np.uint64).view(np.int64))
-        lists = [pa.array(p, pa.list_(pa.int32())) for p in parts[:2]] + [pa.array(p, pa.int64()) for p in parts[2:]]
-        return pa.StructArray.from_arrays(lists, ["shingles", "sampled", "set_hash", "second_hash"])
+                parts[2].append(np.array(least, np.uint32).astype(np.uint8).tobytes())
+                parts[3].append(own.sum(dtype=np.uint64).view(np.int64))
+                parts[4].append((own * own).sum(dtype=np.uint64).view(np.int64))
+        kinds = [pa.list_(pa.int32())] * 2 + [pa.binary()] + [pa.int64()] * 2
+        return pa.StructArray.from_arrays([pa.array(p, k) for p, k in zip(parts, kinds)], ["shingles", "sampled", "sketch", "set_hash", "second_hash"])
 
     return build.asNondeterministic()(text)
 
 
 def split_into_buckets(nodes: DataFrame, runs: int) -> DataFrame:
-    """Members of all buckets to compare: ``bucket``, ``size`` and ``node``. Of buckets with the same members one is left."""
-    path = lambda depth: F.xxhash64("run", F.slice("sampled", F.col("run") * DEPTH + 1, depth))
-    rows = nodes.select("node", "sampled", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    ended = None
+    """Members of all buckets to compare: ``bucket``, ``size`` and ``node``."""
+    run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
+    rows = nodes.select("node", "sampled", run).select("node", "run", F.slice("sampled", F.col("run") * DEPTH + 1, DEPTH).alias("path"))
+    ended, tables = None, []
     for depth in range(1, DEPTH + 1):
-        rows = rows.withColumn("bucket", path(depth))
-        sizes = rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.count("*").alias("size"), F.sum(F.xxhash64("node") % (1 << 40)).alias("members")).where("size > 1")
+        rows = rows.withColumn("bucket", F.xxhash64("run", F.slice("path", 1, depth)))
+        sizes = rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.count("*").alias("size")).where("size > 1")
         shared = stage(rows.join(sizes, F.col("bucket") == F.col("_bucket")).drop("_bucket"), "buckets")
+        tables.append(shared)
         done = shared if depth == DEPTH else shared.where(F.col("size") <= SMALL_BUCKET)
-        done = done.select("bucket", "size", "members", "node")
+        done = done.select("bucket", "size", "node")
         ended = done if ended is None else ended.unionByName(done)
-        rows = shared.where(F.col("size") > SMALL_BUCKET).select("node", "sampled", "run")
-    first = ended.groupBy("size", "members").agg(F.min("bucket").alias("_bucket")).select("_bucket")
-    return ended.join(first, F.col("bucket") == F.col("_bucket")).select("bucket", "size", "node").distinct()
+        rows = shared.where(F.col("size") > SMALL_BUCKET).select("node", "run", "path")
+    members = stage(ended, "members")
+    discard(*tables)
+    return members
 
 
-def compare(table: pa.Table) -> pa.Table:
-    """Links among one bucket's members, or between two of its blocks.
+def likely_groups(nodes: DataFrame, members: DataFrame, samples: int) -> DataFrame:
+    """Members of one bucket whose sketches make them likely to be similar, directly or through others: ``group`` and ``node``.
 
-    A pair that also meets in a bucket with a smaller number is left to that one.
+    A large bucket is compared in pairs of blocks. The number of a group is a
+    hash of its members, so a group found again is the same. Should two groups
+    ever get one number they are compared as one, which loses no link.
     """
-    bucket, left, right = (table[c][0].as_py() for c in ("bucket", "left", "right"))
-    nodes, weights, blocks = (table[c].to_numpy() for c in ("node", "texts", "block"))
+    enough = equal_bytes_for(samples)
+
+    def find(table: pa.Table) -> pa.Table:
+        order = np.argsort(table["node"].to_numpy())
+        nodes, blocks = (table[c].to_numpy()[order] for c in ("node", "block"))
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(nodes), samples)[order]
+        equal = np.zeros((len(nodes), len(nodes)), np.uint16)
+        for column in sketches.T:
+            equal += column[:, None] == column[None, :]
+        likely = equal >= enough
+        if table["left"][0] != table["right"][0]:
+            likely &= blocks[:, None] != blocks[None, :]
+        np.fill_diagonal(likely, False)
+        roots = roots_of(likely)
+        names, members = [], []
+        for root in np.unique(roots[likely.any(1)]):
+            group = nodes[roots == root]
+            name = int.from_bytes(hashlib.blake2b(group.tobytes(), digest_size=8).digest(), "little", signed=True)
+            names.append(np.full(len(group), name))
+            members.append(group)
+        empty = np.zeros(0, np.int64)
+        return pa.table({"group": np.concatenate([empty, *names]), "node": np.concatenate([empty, *members])})
+
+    number = F.ceil(F.col("size") / BLOCK).cast("int")
+    placed = members.withColumn("block", F.pmod(F.xxhash64("node"), number).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), number - 1)).alias("other")
+    paired = placed.join(nodes.select("node", "sketch"), "node").select("bucket", "node", "sketch", "block", other)
+    paired = paired.select("bucket", "node", "sketch", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    return paired.groupBy("bucket", "left", "right").applyInArrow(find, GROUPS).distinct()
+
+
+def roots_of(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row that it hangs together with."""
+    roots = np.arange(len(linked))
+    while True:  # the smallest place around, until nothing changes
+        least = np.minimum(roots, np.where(linked, roots[None, :], len(linked)).min(1, initial=len(linked)))
+        least = least[least]
+        if (least == roots).all():
+            return roots
+        roots = least
+
+
+def compare(table: pa.Table) -> pa.Table:
+    """Links among one group's members. A pair that also meets in a group with a smaller number is left to that one."""
+    group = table["group"][0].as_py()
+    nodes, weights = (table[c].to_numpy() for c in ("node", "texts"))
     sets = table["shingles"].combine_chunks()
     sizes = np.diff(sets.offsets.to_numpy())
     owner = np.repeat(np.arange(len(nodes)), sizes)
@@ -96,23 +157,15 @@ def compare(table: pa.Table) -> pa.Table:
     for columns in incidence(owner, sets.flatten().to_numpy(), len(nodes)):
         together += columns @ columns.T
     linked = together >= SIMILARITY * (sizes[:, None] + sizes[None, :] - together) - 1e-4
-    linked &= (blocks[:, None] == left) & (blocks[None, :] == right) | (blocks[:, None] == right) & (blocks[None, :] == left)
     np.fill_diagonal(linked, False)
-    others = table["buckets"].combine_chunks()
+    others = table["groups"].combine_chunks()
     values, counts = others.flatten().to_numpy(), np.diff(others.offsets.to_numpy())
-    before = values < bucket
+    before = values < group
     for columns in incidence(np.repeat(np.arange(len(nodes)), counts)[before], values[before], len(nodes)):
         linked &= columns @ columns.T == 0
-    roots = np.arange(len(nodes))
-    while True:  # the smallest place around, until nothing changes
-        least = np.minimum(roots, np.where(linked, roots[None, :], len(nodes)).min(1))
-        least = least[least]
-        if (least == roots).all():
-            break
-        roots = least
     links = linked @ weights
     some = links > 0
-    return pa.table({"node": nodes[some], "root": nodes[roots[some]], "links": links[some].astype(np.int64)})
+    return pa.table({"node": nodes[some], "root": nodes[roots_of(linked)[some]], "links": links[some].astype(np.int64)})
 
 
 def incidence(owner: np.ndarray, values: np.ndarray, rows: int):
@@ -131,16 +184,10 @@ def incidence(owner: np.ndarray, values: np.ndarray, rows: int):
 
 
 def links_between(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """For each node and bucket its number of links there and the smallest member that it hangs together with."""
-    buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # a few for each run at most
-    number = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = members.withColumn("block", F.pmod(F.xxhash64("node"), number).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), number - 1))
-    paired = placed.select("bucket", "node", "block", other.alias("other")).select(
-        "bucket", "node", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
-    )
-    sets = nodes.select("node", "texts", "shingles").join(buckets, "node")
-    return paired.join(sets, "node").groupBy("bucket", "left", "right").applyInArrow(compare, LINKS)
+    """For each node and group its number of links there and the smallest member that it hangs together with."""
+    groups = members.groupBy("node").agg(F.collect_set("group").alias("groups"))  # a few for each run and block
+    sets = nodes.select("node", "texts", "shingles").join(groups, "node")
+    return sets.withColumn("group", F.explode("groups")).groupBy("group").applyInArrow(compare, LINKS)
 
 
 def similar_documents(documents: DataFrame, key: str, text: str, recall: float = RECALL) -> DataFrame:
@@ -160,10 +207,12 @@ def similar_documents(documents: DataFrame, key: str, text: str, recall: float =
     some = sets.where(F.size("shingles") > 0)
     texts = some.groupBy(*same, "text_hash").agg(F.min("row").alias("row")).groupBy(*same).agg(F.min("row").alias("node"), F.count("*").alias("texts"))
     texts = stage(texts, "nodes")
-    nodes = some.select("row", "shingles", "sampled").join(texts.select("node", "texts"), F.col("row") == F.col("node")).drop("row")
-    members = stage(split_into_buckets(nodes.select("node", "sampled"), runs), "members")
-    links = stage(links_between(nodes, members), "links")
+    nodes = some.select("row", "shingles", "sampled", "sketch").join(texts.select("node", "texts"), F.col("row") == F.col("node")).drop("row")
+    members = split_into_buckets(nodes.select("node", "sampled"), runs)
+    groups = stage(likely_groups(nodes, members, runs * DEPTH), "likely-groups")
     discard(members)
+    links = stage(links_between(nodes, groups), "links")
+    discard(groups)
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy(F.col("node").alias("linked")).agg(F.sum("links").alias("links"))
     classes = texts.join(counted, F.col("node") == F.col("linked"), "left").join(roots.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
