@@ -140,7 +140,9 @@ def left_after_removal(texts):
     return out
 
 
-def test_repeated_passages_match_the_plain_rule(spark):
+@pytest.mark.parametrize("together", [1000, 2, 0])
+def test_repeated_passages_match_the_plain_rule(spark, monkeypatch, together):
+    monkeypatch.setattr(repeated_passages, "PHRASES_TOGETHER", together)
     passage, rng = prose(11, 20), random.Random(8)
     texts = [prose(1, 60), None, "", prose(1, 60), "é" * 49, "é" * 80, "é" * 70, "a" * 300 + passage]
     texts += [f"{prose(20 + i, 15)} {passage[: rng.randint(30, len(passage))]} {prose(50 + i, 15)}{passage[rng.randint(0, 60):]}" for i in range(30)]

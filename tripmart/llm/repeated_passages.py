@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tripmart.llm.decontamination import mixed
 from tripmart.llm.staging import discard, stage
@@ -30,6 +30,9 @@ BYTES_AT_ONCE = 2 << 20
 WINDOWS_AT_ONCE = 16 << 10
 # Bytes of text whose anchors one group holds.
 BYTES_PER_GROUP = 64 << 20
+# Anchors with at most this many phrases have them compared in one task, which sorts about so many windows.
+PHRASES_TOGETHER = 1000
+WINDOWS_PER_TASK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 SHARED = "text_hash long, anchors array<int>"
@@ -175,22 +178,40 @@ def repeated_windows(phrases: DataFrame) -> DataFrame:
     # Only the first holder of a phrase can have windows that are new and others that aren't.
     end = (F.col("first") == F.col("doc_id")) & (F.col("phrases") > 1)
     placed = placed.where((F.col("first") < F.col("doc_id")) | end).select(
-        "text_hash", "doc_id", "at", "anchor", (F.length("bytes") - WINDOW + 1).alias("number"), F.when(end, F.col("bytes")).alias("bytes")
+        "text_hash", "doc_id", "at", "anchor", "phrases", (F.length("bytes") - WINDOW + 1).alias("number"), F.when(end, F.col("bytes")).alias("bytes")
     )
     placed = stage(placed, "placed-phrases")
     discard(phrases, entries)
-    whole = placed.where("bytes is null").select("text_hash", "at", "number")
-    ends = placed.where("bytes is not null").select("text_hash", "doc_id", "at", "anchor", "bytes", F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("shift"))
-    # Two independent hashes of 64 bits, of the window and of its anchor, stand for a window.
+    whole = placed.where("bytes is null").select("text_hash", "doc_id", "at", "number")
+    ends = placed.where("bytes is not null")
+    parts = stage(windows_with_few_phrases(ends).unionByName(windows_with_many_phrases(ends)), "repeated-windows")
+    return whole.unionByName(parts).groupBy("text_hash", "doc_id").agg(F.collect_list(F.struct("at", "number")).alias("repeated"))
+
+
+def single_windows(phrases: DataFrame) -> DataFrame:
+    """Every window of the phrases. Two independent hashes of 64 bits, of the window and of its anchor, stand for it."""
+    shifted = phrases.select("text_hash", "doc_id", "at", "anchor", "bytes", F.explode(F.sequence(F.lit(0), F.col("number") - 1)).alias("shift"))
     window = F.xxhash64(F.substring("bytes", F.col("shift") + 1, F.lit(WINDOW)))
-    single = ends.select("text_hash", "doc_id", (F.col("at") + F.col("shift")).alias("at"), "anchor", window.alias("window"))
+    return shifted.select("text_hash", "doc_id", (F.col("at") + F.col("shift")).alias("at"), "anchor", window.alias("window"))
+
+
+def windows_with_few_phrases(phrases: DataFrame) -> DataFrame:
+    """Windows that an earlier document has. Phrases are sent to their anchor's task and cut into windows there, which saves sending these."""
+    few = phrases.where(F.col("phrases") <= PHRASES_TOGETHER)
+    tasks = (few.agg(F.sum("number")).first()[0] or 0) // WINDOWS_PER_TASK + 1
+    earliest = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
+    found = single_windows(few.repartition(tasks, "anchor")).withColumn("earliest", earliest)
+    return found.where("earliest < doc_id").select("text_hash", "doc_id", "at", F.lit(1).alias("number"))
+
+
+def windows_with_many_phrases(phrases: DataFrame) -> DataFrame:
+    """The same for anchors with more phrases than a task should hold: their windows are dealt out one by one."""
+    single = single_windows(phrases.where(F.col("phrases") > PHRASES_TOGETHER))
     earliest = single.groupBy(F.col("anchor").alias("_anchor"), F.col("window").alias("_window")).agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     ).where("earliest < latest")
-    earliest = stage(earliest, "repeated-windows")
     same = (F.col("window") == F.col("_window")) & (F.col("anchor") == F.col("_anchor"))
-    parts = single.join(earliest, same).where("earliest < doc_id").select("text_hash", "at", F.lit(1).alias("number"))
-    return whole.unionByName(parts).groupBy("text_hash").agg(F.collect_list(F.struct("at", "number")).alias("repeated"))
+    return single.join(earliest, same).where("earliest < doc_id").select("text_hash", "doc_id", "at", F.lit(1).alias("number"))
 
 
 REMOVED = "struct<removed:long,spans:long,kept:binary>"
@@ -222,20 +243,23 @@ def remove_repeated_passages(documents: DataFrame, key: str, text: str) -> DataF
     read = documents.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(whole).alias("text_hash"), whole.alias("text"))
     sizes = stage(read.select("doc_id", "text_hash", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole_sha256")), "text-sizes")
     long = sizes.where((F.col("n_bytes") >= WINDOW) & F.col("doc_id").isNotNull())
-    owners = long.groupBy("text_hash").agg(F.min("doc_id").alias("owner"))
+    owners = long.groupBy("whole_sha256", "text_hash").agg(F.min("doc_id").alias("owner"))
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     able = read.where(F.octet_length("text") >= WINDOW).where(F.col("doc_id").isNotNull())
     sends = able.select("text_hash", "text").mapInArrow(send_anchors(-(-total // BYTES_PER_GROUP) + 1), SENT)
     shared = stage(sends.groupBy("group").applyInArrow(shared_anchors, SHARED), "shared-anchors")
     asked = shared.groupBy("text_hash").agg(F.flatten(F.collect_list("anchors")).alias("anchors")).join(owners, "text_hash")
     asked = asked.select(F.col("text_hash").alias("_hash"), "anchors", "owner")
-    likely = stage(able.join(asked, (F.col("text_hash") == F.col("_hash")) & (F.col("doc_id") == F.col("owner"))).select("text_hash", "doc_id", "text", "anchors"), "likely-texts")
-    discard(shared)
+    likely = able.join(asked, (F.col("text_hash") == F.col("_hash")) & (F.col("doc_id") == F.col("owner"))).select("text_hash", "doc_id", "text", "anchors")
     phrases = stage(likely.mapInArrow(shared_phrases, PHRASES), "phrases")
-    cut = likely.select("text_hash", "text").join(repeated_windows(phrases), "text_hash").select("text_hash", F.arrow_udf(without_windows, REMOVED)("text", "repeated").alias("r"))
-    cut = cut.select(F.col("text_hash").alias("_cut"), "r.removed", "r.spans", F.sha2("r.kept", 256).alias("sha256")).dropDuplicates(["_cut"])
-    owned = owners.withColumnRenamed("text_hash", "_text")
-    joined = sizes.join(owned, F.col("text_hash") == F.col("_text"), "left").join(cut, F.col("text_hash") == F.col("_cut"), "left")
+    discard(shared)
+    repeated = repeated_windows(phrases).select(F.col("text_hash").alias("_hash"), F.col("doc_id").alias("_doc"), "repeated")
+    cut = able.join(repeated, (F.col("text_hash") == F.col("_hash")) & (F.col("doc_id") == F.col("_doc")))
+    cut = cut.select("_hash", "_doc", F.arrow_udf(without_windows, REMOVED)("text", "repeated").alias("r"))
+    cut = cut.select("_hash", "_doc", "r.removed", "r.spans", F.sha2("r.kept", 256).alias("sha256")).dropDuplicates(["_hash", "_doc"])
+    owned = owners.select(F.col("whole_sha256").alias("_sha256"), "owner")
+    joined = sizes.join(owned, F.col("whole_sha256") == F.col("_sha256"), "left")
+    joined = joined.join(cut, (F.col("text_hash") == F.col("_hash")) & (F.col("doc_id") == F.col("_doc")), "left")
     copy = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False))
     first = F.coalesce(F.col("doc_id") == F.col("owner"), F.lit(False)) & F.col("removed").isNotNull()
     pick = lambda of_copy, of_first, of_other: F.when(copy, of_copy).when(first, of_first).otherwise(of_other)
