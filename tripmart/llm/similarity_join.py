@@ -38,6 +38,9 @@ DEPTH = 4
 SMALL_BUCKET = 100
 # Buckets at the end of their path are compared in blocks of about this many members.
 BLOCK = 800
+# The table of bits that tells which sets a comparison needs: at most this many rows of 4 KB, 16 MB in all.
+BIT_ROWS = 4096
+BITS_PER_ROW = 32768
 SETS = "struct<shingles:array<int>,sampled:array<int>,sketch:binary,set_hash:long,second_hash:long>"
 GROUPS = "group long, node long"
 LINKS = "node long, root long, links long"
@@ -186,10 +189,22 @@ def incidence(owner: np.ndarray, values: np.ndarray, rows: int):
 def links_between(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """For each node and group its number of links there and the smallest member that it hangs together with."""
     groups = members.groupBy("node").agg(F.collect_set("group").alias("groups"))  # a few for each run and block
-    sets = nodes.select("node", "texts", "shingles").join(groups, "node")
+    sets = nodes.join(groups, "node")
     return sets.withColumn("group", F.explode("groups")).groupBy("group").applyInArrow(compare, LINKS)
 
 
+def likely_among(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """Drops most rows whose key isn't wanted, and none that is, before a join sends them anywhere."""
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(BIT_ROWS * BITS_PER_ROW))
+    split = lambda column: (F.floor(place(column) / BITS_PER_ROW), place(column) % BITS_PER_ROW)
+    part, bit = split(wanted_key)
+    table = wanted.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    part, bit = split(key)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(table), part == F.col("_part")).where(marked).drop("_part", "_bits")
+
+
 def similar_documents(documents: DataFrame, key: str, text: str, recall: float = RECALL) -> DataFrame:
     """Every document with its class and its number of links.
 
@@ -207,11 +222,12 @@ def similar_documents(documents: DataFrame, key: str, text: str, recall: float =
     some = sets.where(F.size("shingles") > 0)
     texts = some.groupBy(*same, "text_hash").agg(F.min("row").alias("row")).groupBy(*same).agg(F.min("row").alias("node"), F.count("*").alias("texts"))
     texts = stage(texts, "nodes")
-    nodes = some.select("row", "shingles", "sampled", "sketch").join(texts.select("node", "texts"), F.col("row") == F.col("node")).drop("row")
+    nodes = some.select("row", "sampled", "sketch").join(texts.select("node"), F.col("row") == F.col("node")).drop("row")
     members = split_into_buckets(nodes.select("node", "sampled"), runs)
     groups = stage(likely_groups(nodes, members, runs * DEPTH), "likely-groups")
     discard(members)
-    links = stage(links_between(nodes, groups), "links")
+    compared = likely_among(some.select("row", "shingles"), "row", groups, "node").join(texts.select("node", "texts"), F.col("row") == F.col("node"))
+    links = stage(links_between(compared.drop("row"), groups), "links")
     discard(groups)
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy(F.col("node").alias("linked")).agg(F.sum("links").alias("links"))
