@@ -170,7 +170,7 @@ def shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_windows(phrases: DataFrame) -> DataFrame:
-    """For each text the windows that an earlier document has, as runs of a first window and a number. Deletes the staged phrases."""
+    """For each text the windows that an earlier document has, as runs of a first window and a number, less those marked as new. Deletes the staged phrases."""
     dictionary = phrases.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("first"))
     several = dictionary.groupBy("anchor").agg(F.count("*").alias("phrases"))
     entries = stage(dictionary.join(several, "anchor").select(F.col("anchor").alias("_anchor"), F.col("phrase").alias("_phrase"), "first", "phrases"), "phrase-entries")
@@ -182,10 +182,10 @@ def repeated_windows(phrases: DataFrame) -> DataFrame:
     )
     placed = stage(placed, "placed-phrases")
     discard(phrases, entries)
-    whole = placed.where("bytes is null").select("text_hash", "doc_id", "at", "number")
+    whole = placed.where("bytes is null").select("text_hash", "doc_id", "at", "number", F.lit(False).alias("new"))
     ends = placed.where("bytes is not null")
     parts = stage(windows_with_few_phrases(ends).unionByName(windows_with_many_phrases(ends)), "repeated-windows")
-    return whole.unionByName(parts).groupBy("text_hash", "doc_id").agg(F.collect_list(F.struct("at", "number")).alias("repeated"))
+    return whole.unionByName(parts).groupBy("text_hash", "doc_id").agg(F.collect_list(F.struct("at", "number", "new")).alias("repeated"))
 
 
 def single_windows(phrases: DataFrame) -> DataFrame:
@@ -201,32 +201,42 @@ def windows_with_few_phrases(phrases: DataFrame) -> DataFrame:
     tasks = (few.agg(F.sum("number")).first()[0] or 0) // WINDOWS_PER_TASK + 1
     earliest = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
     found = single_windows(few.repartition(tasks, "anchor")).withColumn("earliest", earliest)
-    return found.where("earliest < doc_id").select("text_hash", "doc_id", "at", F.lit(1).alias("number"))
+    return found.where("earliest < doc_id").select("text_hash", "doc_id", "at", F.lit(1).alias("number"), F.lit(False).alias("new"))
 
 
 def windows_with_many_phrases(phrases: DataFrame) -> DataFrame:
-    """The same for anchors with more phrases than a task should hold: their windows are dealt out one by one."""
-    single = single_windows(phrases.where(F.col("phrases") > PHRASES_TOGETHER))
-    earliest = single.groupBy(F.col("anchor").alias("_anchor"), F.col("window").alias("_window")).agg(
-        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
-    ).where("earliest < latest")
-    same = (F.col("window") == F.col("_window")) & (F.col("anchor") == F.col("_anchor"))
-    return single.join(earliest, same).where("earliest < doc_id").select("text_hash", "doc_id", "at", F.lit(1).alias("number"))
+    """The same for anchors with more phrases than a task should hold: the whole phrases, less the windows that no earlier document has.
+
+    Windows are dealt out one by one. Each task first keeps those of its
+    earliest document, so a window that many documents share is sent a few times only.
+    """
+    many = phrases.where(F.col("phrases") > PHRASES_TOGETHER)
+    place = F.rank().over(Window.partitionBy("anchor", "window").orderBy("doc_id"))
+    new = single_windows(many).withColumn("place", place).where("place = 1")
+    return many.select("text_hash", "doc_id", "at", "number", F.lit(False).alias("new")).unionByName(
+        new.select("text_hash", "doc_id", "at", F.lit(1).alias("number"), F.lit(True).alias("new"))
+    )
 
 
 REMOVED = "struct<removed:long,spans:long,kept:binary>"
 
 
+def covered(size: int, at: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """Which of so many places lie in a run, given where runs start and how long they are."""
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + number, -1)
+    return np.cumsum(edges)[:-1] > 0
+
+
 def without_windows(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     """The bytes removed, their maximal runs, and what is left of each text."""
     rows = []
     for text, windows in zip(texts, repeated):
         data = np.frombuffer(text.as_py().encode(), np.uint8)
-        at, number = (windows.values.field(i).to_numpy() for i in (0, 1))
-        edges = np.zeros(len(data) + 1, np.int64)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + number + WINDOW - 1, -1)
-        gone = np.cumsum(edges)[:-1] > 0
+        at, number, new = (windows.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+        windows_gone = covered(len(data), at[~new], number[~new]) & ~covered(len(data), at[new], number[new])
+        gone = covered(len(data), np.flatnonzero(windows_gone), WINDOW)
         rows.append({"removed": int(gone.sum()), "spans": int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), "kept": data[~gone].tobytes()})
     return pa.array(rows, pa.struct([("removed", pa.int64()), ("spans", pa.int64()), ("kept", pa.binary())]))
 
