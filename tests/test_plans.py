@@ -71,3 +71,13 @@ def test_raw_trips_are_read_once(spark, data_dir, job):
 def test_fact_needs_no_lookup_join(spark, data_dir):
     plan = physical_plan(build_fact(jobs.silver_rows(spark, f"{data_dir}/sf0.001")))
     assert "Join" not in plan
+
+
+def test_impossible_trips_compute_each_distance_once(spark, data_dir):
+    plan = physical_plan(jobs.impossible_trips(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 1 and plan.count("ASIN(") == 1
+
+
+def test_latest_versions_read_trips_once(spark, data_dir):
+    plan = physical_plan(jobs.latest_trip_versions(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 2  # the trips and the list of files

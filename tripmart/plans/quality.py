@@ -322,29 +322,48 @@ def file_landing_delay(manifest: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def _degrees(name: str, most: int) -> Column:
-    """A coordinate in radians; NULL when it is no plain number, zero or out of range."""
-    value = F.when(is_plain_number(F.col(name)), F.col(name).try_cast("double"))
-    return F.when((value != 0) & (F.abs(value) <= most), F.radians(value))
+def _degrees(name: str) -> Column:
+    """A coordinate as a number; NULL when it is no plain one."""
+    return F.when(is_plain_number(F.col(name)), F.col(name).try_cast("double")).alias(name)
 
 
 def impossible_trips(silver: DataFrame) -> DataFrame:
     """Trips that took no time, or were metered shorter than the great circle between their positions.
 
-    The distance is NULL, and proves nothing, when a coordinate is missing.
+    The distance is NULL, and proves nothing, when a coordinate is missing,
+    zero or out of range.
     """
-    lat_a, lat_b = _degrees("pickup_latitude", 90), _degrees("dropoff_latitude", 90)
-    lon_a, lon_b = _degrees("pickup_longitude", 180), _degrees("dropoff_longitude", 180)
     square = lambda c: c * c
-    # Every term is the same when both positions change places.
-    part = square(F.sin((lat_a - lat_b) / 2)) + (F.cos(lat_a) * F.cos(lat_b)) * square(F.sin((lon_a - lon_b) / 2))
-    # LEAST ignores NULLs, so the square root is capped by a condition.
-    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.when(part > 1, F.lit(1.0)).otherwise(F.sqrt(part)))
+
+    def radians(position: Column, name: str, most: int) -> Column:
+        return F.when((position[name] != 0) & (F.abs(position[name]) <= most), F.radians(position[name]))
+
+    def half_chord(position: Column) -> Column:
+        lat_a, lat_b = (radians(position, f"{end}_latitude", 90) for end in ("pickup", "dropoff"))
+        lon_a, lon_b = (radians(position, f"{end}_longitude", 180) for end in ("pickup", "dropoff"))
+        # Every term is the same when both positions change places.
+        return square(F.sin((lat_a - lat_b) / 2)) + (F.cos(lat_a) * F.cos(lat_b)) * square(F.sin((lon_a - lon_b) / 2))
+
+    def great_circle(part: Column) -> Column:
+        # LEAST ignores NULLs, so the square root is capped by a condition.
+        return 2 * EARTH_RADIUS_MILES * F.asin(F.when(part > 1, F.lit(1.0)).otherwise(F.sqrt(part)))
+
+    # Each step works on an array of one value, which is computed once however often the next step uses it.
+    positions = F.array(F.struct(*[_degrees(c) for c in rules.COORDINATE_COLUMNS]))
+    miles = F.transform(F.transform(positions, half_chord), great_circle)
+    judged = F.transform(
+        miles,
+        lambda m: F.struct(
+            m.alias("straight_miles"),
+            (F.col(rules.DROPOFF) <= F.col(rules.PICKUP)).alias("no_time"),
+            F.coalesce(m > F.col("trip_distance"), F.lit(False)).alias("too_short"),
+        ),
+    )
     return silver.select(
         "source_file", "VendorID", *rules.TIMESTAMP_COLUMNS,
         "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "trip_distance",
-        miles.alias("straight_miles"), (F.col(rules.DROPOFF) <= F.col(rules.PICKUP)).alias("no_time"),
-    ).withColumn("too_short", F.coalesce(F.col("straight_miles") > F.col("trip_distance"), F.lit(False))).where("no_time OR too_short")
+        F.inline(F.filter(judged, lambda j: j["no_time"] | j["too_short"])),
+    )
 
 
 def amount_consistency(silver: DataFrame) -> DataFrame:

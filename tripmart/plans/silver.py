@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart import rules
@@ -50,19 +50,13 @@ def latest_trip_versions(silver: DataFrame, manifest: DataFrame) -> DataFrame:
 
     Vendor, both times and all coordinates identify a trip; NULL equals NULL.
     Of files landed at the same time, the one whose path sorts last counts. All
-    of a trip's rows in that file stay. First and last file are aggregated per
-    trip, so only the trips found in several files take part in the join.
+    of a trip's rows in that file stay. A trip's rows meet in one window, so
+    silver is computed once.
     """
-    names = ["VendorID", *rules.TIMESTAMP_COLUMNS, *rules.COORDINATE_COLUMNS]
-    delivery = F.struct("landed_at", "source_file")
-    landed = silver.select(*names, "source_file").join(manifest.select("source_file", "landed_at"), "source_file", "left")
-    files = landed.groupBy(*[F.col(c).alias(f"_{c}") for c in names]).agg(
-        F.min(delivery).alias("_former"), F.max(delivery).alias("_last")
-    )
-    redelivered = files.where("_former.source_file <> _last.source_file").drop("_former")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
-    latest = F.col("_last").isNull() | (F.col("source_file") == F.col("_last.source_file"))
-    return silver.join(redelivered, same, "left").where(latest).select(*silver.columns)
+    landed = silver.join(manifest.select("source_file", "landed_at"), "source_file", "left")
+    trip = Window.partitionBy("VendorID", *rules.TIMESTAMP_COLUMNS, *rules.COORDINATE_COLUMNS)
+    last = landed.withColumn("_last", F.max(F.struct("landed_at", "source_file")).over(trip))
+    return last.where(F.col("source_file").eqNullSafe(F.col("_last.source_file"))).select(*silver.columns)
 
 
 def _typed_value(name: str) -> Column:
