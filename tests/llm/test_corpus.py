@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.helpers import documents, prose
+from tests.llm.helpers import documents, prose, unspaced
 from tripmart.llm import decontamination, packing, repeated_passages, similarity_join, web_archives
 from tripmart.llm.components import connected_components
 from pyspark.sql import functions as F
@@ -50,6 +50,14 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.links) for r in rows} == {(0, 39)}
 
 
+@pytest.mark.parametrize("first", ["\u4e00", "\u0e01"])
+def test_near_copies_without_spaces_are_linked(spark, first):
+    text = unspaced(1, 300, first)
+    texts = [text, text[:100] + "x" + text[101:], unspaced(2, 300, first), text[:40]]
+    found = similarity_join.similar_documents(documents(spark, texts), "doc_id", "text").collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in found} == {0: (0, 1), 1: (0, 1), 2: (2, 0), 3: (3, 0)}
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similarity_join.similar_documents(documents(spark, []), "doc_id", "text").collect() == []
 
@@ -73,6 +81,26 @@ def test_benchmark_passages_with_edits(spark):
     assert decontamination.contaminated(rows, "doc_id", "text", items.limit(0), "item_id", "text").collect() == []
 
 
+def test_short_items_and_items_without_spaces(spark):
+    short, east, south = prose(90, 6), unspaced(3, 40), unspaced(4, 40, "\u0e01")
+    items = spark.createDataFrame([(1, short), (2, east), (3, south), (4, prose(91, 4))], "item_id int, text string")
+    changed = east[:15] + "xy" + east[17:]
+    almost = short.split()[:5] + ["other"]
+    texts = [f"{prose(1, 30)} {short} {prose(2, 30)}", unspaced(5, 90) + changed + unspaced(6, 90), f"abc{south}abc", " ".join(almost), prose(91, 4), unspaced(7, 200)]
+    found = decontamination.contaminated(documents(spark, texts), "doc_id", "text", items, "item_id", "text").collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 2), (2, 3)}
+
+
+def test_word_counts_of_items_match_the_pattern(spark):
+    texts = [prose(1, 9), unspaced(1, 30), unspaced(2, 30, "\u0e01"), "a\u4e00b c\u0e01\u0e02d\u00e9 \uac00\uac01 \U00020000", "", "\u4e00"]
+    counts = documents(spark, texts).select(F.size(F.regexp_extract_all("text", F.lit(decontamination.WORD), F.lit(0)))).collect()
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    assert [r[0] for r in counts] == [len(decontamination.word_symbols(d, np.array([0, len(d)]))[0]) for d in data]
+    joined = np.concatenate(data)
+    starts = np.cumsum([0] + [len(d) for d in data])
+    assert np.diff(decontamination.word_symbols(joined, starts)[1]).tolist() == [r[0] for r in counts]
+
+
 def test_repetitive_benchmarks_are_searched_in_small_blocks(spark, monkeypatch):
     sizes, probes_of = [], decontamination.probes_of
     monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)

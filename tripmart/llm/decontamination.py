@@ -28,8 +28,10 @@ MATCHES = "array<struct<item:string,edits:int,words:int,word:long>>"
 # Edits allowed for each word of an item.
 MAX_EDITS = 0.2
 RECALL = 0.99
+# Items with fewer words are found only word for word.
+MIN_EDITED_WORDS = 8
 # Items with fewer words are too common to prove anything and are left out.
-MIN_ITEM_WORDS = 8
+MIN_ITEM_WORDS = 5
 # Steps of the walk that a key samples besides the first.
 SAMPLED_STEPS = 2
 # Items scanned for in one pass over the documents; more take more passes.
@@ -41,8 +43,8 @@ WORD_BYTES = np.zeros(256, np.uint64)
 WORD_BYTES[48:58] = np.arange(48, 58)
 WORD_BYTES[97:123] = np.arange(97, 123)
 WORD_BYTES[128:] = np.arange(128, 256)
-# The same words as a pattern for lower-case text.
-WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+# The same words as a pattern for lower-case text. Thai, Lao, Chinese and Japanese put no spaces between words, so each character is one.
+WORD = r"[\x{E00}-\x{EFF}\x{3000}-\x{9FFF}]|[0-9a-z\x{80}-\x{DFF}\x{F00}-\x{2FFF}\x{A000}-\x{10FFFF}]+"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -51,15 +53,27 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def word_starts(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Where words start, given which bytes are inside words. Characters of scripts without spaces are words of their own."""
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    edges = starts[starts < len(data)]
+    opens[edges] = inside[edges]
+    # In UTF-8 these first bytes stand for U+3000 to U+9FFF; U+0E00 to U+0EFF take a look at the second byte.
+    alone = np.flatnonzero(data - np.uint8(0xE3) < 7)
+    southern = np.flatnonzero(data == 0xE0)
+    alone = np.concatenate([alone, southern[data[southern + 1] - np.uint8(0xB8) < 4]])
+    after = alone[alone + 3 < len(data)] + 3
+    opens[alone] = True
+    opens[after] = inside[after]
+    return np.flatnonzero(opens)
+
+
 def word_symbols(data: np.ndarray, starts: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """A number for each word of all texts, and the place where each text's words start. Bytes with value 0 in ``word_bytes`` part words."""
     values = word_bytes[data]
     inside = values > 0
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    edges = starts[(starts < len(data))]
-    opens[edges] = inside[edges]
-    begin = np.flatnonzero(opens)
+    begin = word_starts(data, starts, inside)
     if not len(begin):
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
     places = np.flatnonzero(inside)
@@ -120,12 +134,12 @@ def probes_of(items: list[str], recall: float = RECALL, seed: int = 3) -> Probes
         words.append(symbols)
         if len(symbols) < MIN_ITEM_WORDS:
             continue
-        inside = np.concatenate([[0], (WORD_BYTES[data] > 0).astype(np.int64), [0]])
-        lengths = np.flatnonzero(np.diff(inside) < 0) - np.flatnonzero(np.diff(inside) > 0)
+        inside = WORD_BYTES[data] > 0
+        lengths = np.add.reduceat(inside.astype(np.int64), word_starts(data, np.array([0]), inside))
         able = np.arange(len(symbols) - SAMPLED_STEPS)
         starts = able[np.argsort(-lengths[able], kind="stable")][:repeats]
         for start in np.resize(starts, repeats):
-            span = min(2 * (len(symbols) - int(start)) - 2, 2 * MIN_ITEM_WORDS)
+            span = min(2 * (len(symbols) - int(start)) - 2, 2 * MIN_EDITED_WORDS)
             steps = np.sort(rng.choice(np.arange(1, max(span, SAMPLED_STEPS) + 1), SAMPLED_STEPS, replace=False))
             rows.append((symbols[start], number, start, rng.integers(1 << 62), steps))
     rows.sort(key=lambda r: int(r[0]))
@@ -166,7 +180,7 @@ def search(probes: Probes, words: np.ndarray, starts: np.ndarray) -> list[tuple[
     candidates = np.unique(np.stack([probes.item[probe], text, place - probes.offset[probe]], 1), axis=0)
     for item in np.unique(candidates[:, 0]):
         wanted = probes.words[item]
-        allowed = int(MAX_EDITS * len(wanted))
+        allowed = int(MAX_EDITS * len(wanted)) if len(wanted) >= MIN_EDITED_WORDS else 0
         own = candidates[candidates[:, 0] == item]
         reach = np.arange(-allowed, len(wanted) + allowed)
         for rows in np.array_split(own, max(1, len(own) // 2000)):
@@ -217,6 +231,7 @@ def contaminated(documents: DataFrame, key: str, text: str, items: DataFrame, it
     """A row for each document and benchmark item of which it has a passage: the edits, the item's words and the passage's first word.
 
     Repeated documents give repeated rows, and without items the result is empty.
+    Items of five to seven words must be there word for word; shorter ones aren't searched for.
     What a full block finds is stored at once, so that the driver needn't hold several.
     """
 

@@ -7,7 +7,7 @@ import numpy as np
 from tripmart.llm.decontamination import mixed, word_symbols
 
 SHINGLE_WORDS = 5
-# All bytes but white space make words; case and punctuation count.
+# All bytes but white space make words; case and punctuation count. In scripts without spaces each character is a word.
 VISIBLE_BYTES = np.arange(1, 257, dtype=np.uint64)
 VISIBLE_BYTES[[9, 10, 11, 12, 13, 32]] = 0
 
