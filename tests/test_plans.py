@@ -81,3 +81,9 @@ def test_impossible_trips_compute_each_distance_once(spark, data_dir):
 def test_latest_versions_read_trips_once(spark, data_dir):
     plan = physical_plan(jobs.latest_trip_versions(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan parquet") == 2  # the trips and the list of files
+
+
+def test_fare_estimates_read_past_trips_once(spark, data_dir):
+    """The learned sums are rows by then, so what is left reads only the month to estimate."""
+    plan = physical_plan(jobs.fare_estimates(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 1

@@ -67,8 +67,10 @@ def fare_estimates(silver: DataFrame, start: datetime, end: datetime) -> DataFra
     grouped = silver.withColumns(_groups())
     second = F.unix_seconds(F.col(rules.PICKUP))
     learned = grouped.where(second < _hour(start) * 3600)
-    # Sums of the finest groups are few and give those of all coarser ones.
-    finest = learned.groupBy(*keys).agg(F.sum("fare_amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    # Sums of the finest groups give those of all coarser ones. They are few whatever the number of trips,
+    # and are kept as rows, so that past trips are read once and not again for each kind of group.
+    sums = learned.groupBy(*keys).agg(F.sum("fare_amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    finest = silver.sparkSession.createDataFrame(sums.collect(), sums.schema)
     rows = grouped.where((second >= _hour(start) * 3600) & (second < _hour(end) * 3600))
     total = finest.agg(F.sum("_sum"), F.sum("_n")).first()
     expected = F.lit(float(total[0] / total[1]) if total[1] else 0.0)
