@@ -150,3 +150,17 @@ def test_a_running_stream_takes_up_new_files(live):
             live.check(landed)
     finally:
         query.stop()
+
+
+def test_the_rows_of_a_file_are_spread_over_the_cores(live):
+    header = list(rules.TRIP_COLUMNS)
+    lines = [trip_line(header, pickup_longitude=f"-73.{i}") for i in range(100, 140)]
+    land(live.notifications, live.folder, "yellow_tripdata_2024-05.csv", header, lines, "2024-06-01T10:00:00")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    live.spark.conf.set(setting, "false")
+    try:
+        live.start().awaitTermination()
+    finally:
+        live.spark.conf.unset(setting)
+    bronze = live.lake.read("bronze_trips")
+    assert bronze.count() == 40 and len(bronze.inputFiles()) > 1
