@@ -87,3 +87,10 @@ def test_fare_estimates_read_past_trips_once(spark, data_dir):
     """The learned sums are rows by then, so what is left reads only the month to estimate."""
     plan = physical_plan(jobs.fare_estimates(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_copies_are_looked_for_only_after_rows_were_dealt_out(spark, data_dir):
+    """Else every task that reads trips would hold all rows it has read."""
+    plan = physical_plan(jobs.silver_rows(spark, f"{data_dir}/sf0.001"))
+    reading = plan[plan.rindex("Exchange"):]
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in reading and "FileScan parquet" in reading

@@ -62,7 +62,9 @@ def filter_rules(df: DataFrame, time_rules, range_rules) -> DataFrame:
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Keeps one copy of rows equal in every column.
 
-    Runs as a hash aggregate on all columns with a map-side partial step, so a
-    group of copies collapses before the shuffle however large it is.
+    Rows are dealt out by all columns first, so that copies meet. Few rows are
+    copies, and a task that looked for them while it reads would have to hold
+    every row of its input. Now a task holds the different rows of one shuffle
+    partition, and a large group of copies passes through it as one row.
     """
-    return df.dropDuplicates()
+    return df.repartition(*df.columns).dropDuplicates()
