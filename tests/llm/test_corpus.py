@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.helpers import documents, prose, unspaced
@@ -145,6 +146,24 @@ def test_pieces_are_cut_from_the_end():
     assert [p[:3] for p in packing.cut(b"\0" * 4 * 4, 2)] == [(0, 0, 2), (1, 2, 2)]
 
 
+def test_pieces_leave_a_few_documents_at_a_time():
+    class Letters:
+        def encode(self, texts):
+            return [np.array([ord(c) for c in text], "<u4").tobytes() for text in texts]
+
+    texts = [None if i % 50 == 7 else "abcdefg"[: i % 8] for i in range(300)]
+    batch = pa.RecordBatch.from_pydict({"row": range(300), "doc_id": [f"d{i}" for i in range(300)], "text": texts})
+    parts = list(packing.cut_documents(batch, Letters(), 3))
+    assert max(len(set(part["row"].to_pylist())) for part in parts) <= packing.DOCUMENTS_TOGETHER < 300
+    joined = {}
+    for piece in pa.Table.from_batches(parts).to_pylist():
+        ids = np.frombuffer(piece["ids"], "<u4").tolist()
+        before = joined.setdefault((piece["row"], piece["doc_id"]), [])
+        assert piece["start"] == len(before) and piece["length"] == len(ids) <= 3
+        before += ids
+    assert joined == {(i, f"d{i}"): [*map(ord, text or ""), 0] for i, text in enumerate(texts)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary's files")
 def test_ids_are_those_of_the_vocabulary():
     tokenizers = pytest.importorskip("tokenizers")

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import base64
 import bisect
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.llm.staging import stage
 
@@ -24,7 +26,9 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 # The token that the vocabulary has besides its merged bytes; its id follows theirs.
 ADDED_TOKEN = "<|endoftext|>"
-PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
+PIECE = "piece int, start long, length long, ids binary"
+# Documents whose ids a task holds at a time.
+DOCUMENTS_TOGETHER = 64
 # Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
 # How the byte-level vocabulary splits text before merging bytes.
@@ -85,26 +89,6 @@ def cut(ids: bytes, length: int) -> list[tuple]:
     return [(i, start, end - start, ids[4 * start : 4 * end]) for i, (start, end) in enumerate(zip(starts, ends))]
 
 
-def pieces_of(text: Column, tokenizer_file: str, length: int = SEQUENCE_LENGTH) -> Column:
-    """The pieces of each text, ended by one closing id; null counts as empty text."""
-    loaded: list[WordTokenizer] = []
-
-    @F.arrow_udf(PIECES)
-    def tokenize(column: pa.Array) -> pa.Array:
-        if not loaded:
-            loaded.append(WordTokenizer(tokenizer_file))
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        rows = []
-        for low in range(0, len(column), 64):
-            rows += [cut(ids + end, length) for ids in loaded[0].encode([t or "" for t in column[low : low + 64].to_pylist()])]
-        flat = [piece for row in rows for piece in row]
-        parts = [pa.array([p[i] for p in flat], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
-        offsets = pa.array(np.concatenate([[0], np.cumsum([len(row) for row in rows])]), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(parts, ["piece", "start", "length", "ids"]))
-
-    return tokenize.asNondeterministic()(text)
-
-
 def best_fit(counts: dict[int, int], length: int = SEQUENCE_LENGTH) -> list[tuple]:
     """Places for all pieces, given how many there are of each size.
 
@@ -187,10 +171,28 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     }).drop("block", "rank", *[field.split()[0] for field in names.split(", ")])
 
 
+def cut_documents(batch: pa.RecordBatch, tokenizer: WordTokenizer, length: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of (row, doc_id, text), a few documents at a time, so that the ids of a whole batch are never held together."""
+    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    for low in range(0, batch.num_rows, DOCUMENTS_TOGETHER):
+        part = batch.slice(low, DOCUMENTS_TOGETHER)
+        cut_up = [cut(ids + end, length) for ids in tokenizer.encode([t or "" for t in part.column(2).to_pylist()])]
+        origin = pa.array(np.repeat(np.arange(len(cut_up)), [len(pieces) for pieces in cut_up]))
+        columns = zip(*[piece for pieces in cut_up for piece in pieces])
+        found = [pa.array(values, kind) for values, kind in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays([part.column(0).take(origin), part.column(1).take(origin), *found], ["row", "doc_id", "piece", "start", "length", "ids"])
+
+
 def tokenised_pieces(documents: DataFrame, key: str, text: str, tokenizer_file: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """A row for each piece of each document, with its ids."""
-    cut_up = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc_id"), pieces_of(F.col(text), tokenizer_file, length).alias("pieces"))
-    return cut_up.select("row", "doc_id", F.explode("pieces").alias("p")).select("row", "doc_id", "p.*")
+    """A row for each piece of each document, with its ids; one closing id ends each document, and null counts as empty text."""
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc_id"), F.col(text).alias("text"))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = WordTokenizer(tokenizer_file)
+        for batch in batches:
+            yield from cut_documents(batch, tokenizer, length)
+
+    return rows.mapInArrow(tokenize, StructType([*rows.schema.fields[:2], *StructType.fromDDL(PIECE).fields]))
 
 
 def pack_documents(documents: DataFrame, key: str, text: str, tokenizer_file: str, *digests: Column, length: int = SEQUENCE_LENGTH) -> DataFrame:
