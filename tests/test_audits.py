@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tripmart.plans.gold import Star
+from tripmart.plans.gold import Star, build_star
 from tripmart.operators.integrity import find_orphans
 from tripmart.plans.quality import audit_outliers, audit_referential_integrity, reconcile_silver_gold, vendor_orphan_trips
 from tripmart.plans.reports import payment_distribution
+from tripmart.plans.silver import build_silver, passing_trips
+
+from .helpers import assert_same_rows, bronze_frame, trip
 
 FACT_SCHEMA = StructType(
     [
@@ -100,6 +103,17 @@ def test_integrity_audit_reads_the_fact_once(spark, broken):
     assert plan.count("LeftAnti") == 1 and plan.count("12345.5") <= 2 and plan.count("grouping") > 0
 
 
+def test_repeated_rejected_and_unlabelled_trips_leave_the_star_as_it_is(spark):
+    """Trips made up for the test: copies, one without a vendor, odd payment codes, and one that cleaning rejects."""
+    rows = [trip(), trip(), trip(VendorID=None), trip(VendorID=None), trip(payment_type="x"), trip(payment_type="-0"), trip(VendorID="7", trip_distance="0")]
+    bronze = bronze_frame(spark, rows)
+    silver = build_silver(bronze)
+    star = build_star(silver, passing_trips(bronze))
+    for table, expected in build_star(silver).tables().items():
+        assert_same_rows(star.tables()[table].drop("trip_id").collect(), expected.drop("trip_id").collect())
+    assert [r["invalid_records"] for r in audit_referential_integrity(star).collect()] == [0, 1, 0]
+
+
 def test_payment_share_counts_trips_without_a_code_in_denominator(broken):
     _, star = broken
     fact = star.f_trips.withColumn("payment_type_id", F.when(F.col("payment_type_id") == 1, 1.0))

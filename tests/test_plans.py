@@ -94,3 +94,9 @@ def test_copies_are_looked_for_only_after_rows_were_dealt_out(spark, data_dir):
     plan = physical_plan(jobs.silver_rows(spark, f"{data_dir}/sf0.001"))
     reading = plan[plan.rindex("Exchange"):]
     assert plan.count("Exchange") == 1 and "HashAggregate" not in reading and "FileScan parquet" in reading
+
+
+def test_integrity_audit_deals_out_whole_trips_once(spark, data_dir):
+    """Only the fact needs its copies removed; the dimensions are distinct values anyway."""
+    plan = physical_plan(jobs.audit_referential_integrity(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("REPARTITION_BY_COL") == 1

audit_referential_integrity: shuffle whole trips once, for the fact only

Symptom: The audit shuffled 978 MB for 62 MB of compressed trips, all columns of every trip four times.
Evidence: Each dimension was built from trips without copies. Spark drops that step for distinct values, but keeps the shuffle of whole rows that comes before it.
Fix: The dimensions now come from the trips that pass the quality rules, repeats included, which have the same distinct values. Only the fact still removes copies.
Effect: at 1 GB of input CPU 1830 -> 1164 s, shuffle 9.74 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.57 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 8365 -> 4932 s, shuffle 57.45 -> 16.01 GB, spill 0.00 -> 0.00 GB, read 14.98 -> 9.42 GB, longest task 67 -> 49 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2059 -> 1141 s, shuffle 9.73 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.56 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -81,8 +81,14 @@ def build_fact(silver: DataFrame) -> DataFrame:
     return keyed_fact(silver, keys, FACT_MEASURES + FACT_COORDINATES)
 
 
-def build_star(silver: DataFrame) -> Star:
-    return Star(build_dim_time(silver), build_dim_vendor(silver), build_dim_payment(silver), build_fact(silver))
+def build_star(silver: DataFrame, members: DataFrame | None = None) -> Star:
+    """The star of silver trips.
+
+    ``members`` may hold the same trips with repeats. The dimensions, which need
+    only distinct values, are then read from it without removing copies first.
+    """
+    seen = silver if members is None else members
+    return Star(build_dim_time(seen), build_dim_vendor(seen), build_dim_payment(seen), build_fact(silver))
 
 
 def conform_gold_types(fact: DataFrame) -> DataFrame:

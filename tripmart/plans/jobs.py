@@ -47,7 +47,8 @@ def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_tables(spark: SparkSession, folder: str) -> Star:
     """The star schema over silver rows, computed lazily."""
-    return gold.build_star(silver_rows(spark, folder))
+    bronze = bronze_rows(spark, folder)
+    return gold.build_star(silver_plan.build_silver(bronze), silver_plan.passing_trips(bronze))
 
 
 # ---------------------------------------------------------------- bronze
