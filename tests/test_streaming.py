@@ -164,3 +164,18 @@ def test_the_rows_of_a_file_are_spread_over_the_cores(live):
         live.spark.conf.unset(setting)
     bronze = live.lake.read("bronze_trips")
     assert bronze.count() == 40 and len(bronze.inputFiles()) > 1
+
+
+def test_rows_are_counted_while_they_are_written(live, monkeypatch):
+    """No stored table is read again for its count, also when a file has no rows or none that pass. The files are made up for the test."""
+    header = list(rules.TRIP_COLUMNS)
+    landed = {"01": [trip_line(header), trip_line(header)], "02": [], "03": [trip_line(header, trip_distance="0")], "04": [trip_line(header)]}
+    for month, lines in landed.items():
+        land(live.notifications, live.folder, f"yellow_tripdata_2024-{month}.csv", header, lines, f"2024-{month}-28T10:00:00")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(live.spark.range(1)), "count", None)
+        live.start().awaitTermination()
+    loaded = live.lake.read(LOADED_TABLE).orderBy("source_file").drop("source_file", "next_trip_id").collect()
+    assert [tuple(r) for r in loaded] == [(2, 1, 1), (0, 0, 1), (1, 0, 1), (1, 1, 2)]
+    ids = [r.trip_id for r in live.lake.read("f_trips").collect()]
+    assert len(set(ids)) == 2 and live.lake.read(LOADED_TABLE).agg({"next_trip_id": "max"}).first()[0] == max(ids) + 1

@@ -24,7 +24,6 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,12 +75,13 @@ class Lake:
         return f"`{self.database}`.`{table}`"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path(LOG))
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not self._exists(self.path(LOG)):
             return None
+        return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path(LOG))
+
+    def _exists(self, folder: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def versions(self) -> dict[str, Version]:
         """The published version of every table. One read of the log, so the versions belong together."""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,21 +79,24 @@ class LiveRefresh:
             first = not release.exists(LOADED_TABLE)
             last = None if first else release.read(LOADED_TABLE).agg(F.max("fact_rows_after"), F.max("next_trip_id")).first()
             rows_before, next_id = last or (0, 0)
+            # Rows are counted while they are written, so that no table is read again for its count.
+            in_bronze, in_silver, in_fact = Observation(), Observation(), Observation()
+            number = F.count(F.lit(1)).alias("rows")
             # One file may come in a few large pieces. Dealt out anew, its rows keep all cores busy in every layer.
             rows = build_bronze(self.read_files(file)).repartition(*rules.TIMESTAMP_COLUMNS, *rules.COORDINATE_COLUMNS)
-            bronze = release.append(rows, BRONZE_TABLE)
-            silver = release.append(build_silver(bronze), SILVER_TABLE)
+            bronze = release.append(rows.observe(in_bronze, number), BRONZE_TABLE)
+            silver = release.append(build_silver(bronze).observe(in_silver, number), SILVER_TABLE)
             star = build_star(silver)
             parts = {name: self._new_members(release, name, dim) for name, dim in star.tables().items() if name in DIMENSION_KEYS}
-            parts["f_trips"] = star.f_trips.withColumn("trip_id", F.col("trip_id") + next_id)
+            fact = star.f_trips.withColumn("trip_id", F.col("trip_id") + next_id)
+            parts["f_trips"] = fact.observe(in_fact, number, F.max("trip_id").alias("last_id"))
             parts[HOURLY_TABLE] = partial_sums(silver, [F.col("pickup_hour").alias("hour")], sorted(set(HOUR_MEANS.values())))
-            with ThreadPoolExecutor(max_workers=len(parts) + 2) as pool:
-                counts = [pool.submit(table.count) for table in (bronze, silver)]
-                stored = {name: pool.submit(release.append, part, name) for name, part in parts.items()}
-                fact = stored["f_trips"].result().agg(F.count(F.lit(1)), F.max("trip_id")).first()
-                for part in stored.values():
-                    part.result()
-            row = (file.first().source_file, *[count.result() for count in counts], rows_before + fact[0], next_id if fact[1] is None else fact[1] + 1)
+            with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+                for stored in [pool.submit(release.append, part, name) for name, part in parts.items()]:
+                    stored.result()
+            counts = (in_bronze.get["rows"], in_silver.get["rows"], rows_before + in_fact.get["rows"])
+            last_id = in_fact.get["last_id"]
+            row = (file.first().source_file, *counts, next_id if last_id is None else last_id + 1)
             release.append(self.lake.spark.createDataFrame([row], LOADED_SCHEMA), LOADED_TABLE)
             release.publish()
         if first:
